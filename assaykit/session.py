@@ -18,8 +18,20 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Constraint propagation grows with (columns × predicates) and stalls the optimizer on the 214-column
+    # table once gaps are dropped column by column; the filters it would infer are not needed.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# Session settings the jobs over the wide assay table need whatever session they run in.
+WIDE_TABLE_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def prepare_for_wide_tables(spark: SparkSession) -> None:
+    """Apply ``WIDE_TABLE_CONF`` to the session (runtime SQL settings only)."""
+    for key, value in WIDE_TABLE_CONF.items():
+        spark.conf.set(key, value)
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "assaykit") -> SparkSession:
     """Build (or reuse) a local session with the library's defaults.

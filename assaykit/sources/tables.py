@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from assaykit.session import prepare_for_wide_tables
+
 KEY = "row_id"
 COMPOUND_ID = "compound_id"
 TARGETS = ("IC50", "CC50", "SI")
@@ -53,11 +55,13 @@ def normalize_compounds(df: DataFrame) -> DataFrame:
 
 def read_raw_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assay table exactly as stored, with only the two concentration columns renamed."""
+    prepare_for_wide_tables(spark)
     return rename_columns(spark.read.parquet(table_path(data_dir, "compounds")), CONCENTRATION_RENAMES)
 
 
 def read_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assay table, normalised: one row per measurement, repeated rows kept."""
+    prepare_for_wide_tables(spark)
     return normalize_compounds(spark.read.parquet(table_path(data_dir, "compounds")))
 
 
