@@ -183,3 +183,16 @@ def exploratory_profile(spark: SparkSession, data_dir: str, report: str | None =
     write_report(top, folder, "top_correlated_features")
     write_report(cleaning.class_balance(cleaning.target_labels(rows)), folder, "class_balance_profile")
     return stats
+
+
+def workbook_cells(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Cells of the active sheet of every uploaded XLSX file; undecodable files are written to a quarantine report."""
+    from assaykit.sources import workbooks
+    from assaykit.sources.tables import read_workbook_files
+
+    decoded = workbooks.decode_workbooks(read_workbook_files(spark, data_dir))
+    folder = report_dir(spark, report)
+    if folder:
+        decoded = decoded.persist()
+        write_report(workbooks.quarantine(decoded), folder, "workbook_quarantine")
+    return workbooks.workbook_cells(decoded)
