@@ -120,3 +120,82 @@ def pair_moments(df: DataFrame, names: Sequence[str]) -> PairMoments:
         mats["saa"][a, b], mats["saa"][b, a] = r["saa"], r["sbb"]
         mats["sab"][a, b] = mats["sab"][b, a] = r["sab"]
     return PairMoments(names, shift, mats["n"], mats["sa"], mats["saa"], mats["sab"], constant)
+
+
+def _partition_group_moments(d: int, shift: np.ndarray):
+    def run(batches):
+        acc: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            gids = np.asarray(batch.column(0).to_numpy(zero_copy_only=False))
+            x = np.column_stack(
+                [np.asarray(batch.column(i + 1).to_numpy(zero_copy_only=False), dtype=np.float64) for i in range(d)]
+            )
+            for g in np.unique(gids):
+                xs = x[gids == g]
+                mask = ~np.isnan(xs)
+                m = mask.astype(np.float64)
+                z = np.where(mask, xs - shift, 0.0)
+                parts = acc.setdefault(int(g), [np.zeros((d, d)) for _ in range(4)])
+                parts[0] += m.T @ m
+                parts[1] += z.T @ m
+                parts[2] += (z * z).T @ m
+                parts[3] += z.T @ z
+        ia, ib = np.triu_indices(d)
+        for g, (n, sa, saa, sab) in acc.items():
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(ia), g, dtype=np.int32)),
+                    pa.array(ia.astype(np.int32)),
+                    pa.array(ib.astype(np.int32)),
+                    pa.array(n[ia, ib]),
+                    pa.array(sa[ia, ib]),
+                    pa.array(sa[ib, ia]),
+                    pa.array(saa[ia, ib]),
+                    pa.array(saa[ib, ia]),
+                    pa.array(sab[ia, ib]),
+                ],
+                names=["g", "a", "b", "n", "sa", "sb", "saa", "sbb", "sab"],
+            )
+
+    return run
+
+
+def grouped_pair_moments(df: DataFrame, group_col: str, names: Sequence[str]) -> dict[int, PairMoments]:
+    """Pairwise-complete moments of ``names`` per value of the integer column ``group_col``, in one pass.
+
+    The number of groups times ``d²`` numbers reaches the driver, independent of the row count.
+    """
+    names = list(names)
+    d = len(names)
+    block = df.select(
+        F.col(group_col).cast("int").alias("g"),
+        *[F.nanvl(col(c).cast("double"), F.lit(None).cast("double")).alias(f"c{i}") for i, c in enumerate(names)],
+    )
+    first = block.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(d)]).first()
+    shift = np.array([first[f"m{i}"] if first[f"m{i}"] is not None else 0.0 for i in range(d)], dtype=np.float64)
+    consts = {
+        r["g"]: r
+        for r in block.groupBy("g").agg(*[(F.min(f"c{i}") == F.max(f"c{i}")).alias(f"k{i}") for i in range(d)]).collect()
+    }
+    sums = (
+        block.mapInArrow(_partition_group_moments(d, shift), "g int, " + _SCHEMA)
+        .groupBy("g", "a", "b")
+        .agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+        .collect()
+    )
+    mats: dict[int, dict[str, np.ndarray]] = {}
+    for r in sums:
+        m = mats.setdefault(r["g"], {k: np.zeros((d, d)) for k in ["n", "sa", "saa", "sab"]})
+        a, b = r["a"], r["b"]
+        m["n"][a, b] = m["n"][b, a] = r["n"]
+        m["sa"][a, b], m["sa"][b, a] = r["sa"], r["sb"]
+        m["saa"][a, b], m["saa"][b, a] = r["saa"], r["sbb"]
+        m["sab"][a, b] = m["sab"][b, a] = r["sab"]
+    out = {}
+    for g, m in mats.items():
+        k = consts[g]
+        constant = np.array([bool(k[f"k{i}"]) if k[f"k{i}"] is not None else True for i in range(d)])
+        out[g] = PairMoments(names, shift, m["n"], m["sa"], m["saa"], m["sab"], constant)
+    return out

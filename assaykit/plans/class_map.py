@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaykit.functions.columns import balanced_sum, col
-from assaykit.functions.moments import pair_moments
+from assaykit.functions.columns import col
+from assaykit.functions.moments import grouped_pair_moments
 from assaykit.functions.quantiles import exact_quantiles
 from assaykit.operators import evaluation
 from assaykit.plans.selection import materialize
@@ -46,45 +46,67 @@ def class_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     medians = _grouped_quantiles(rows, names, [0.5])
     groups = sorted({(k[0], k[1]) for k in medians})
-    imputed_cols = []
-    for c in names:
-        expr = col(c).cast("double")
-        fill = None
-        for t, m in groups:
-            v = medians.get((t, m, c))
-            if v is not None:
-                fill = F.when((F.col("task") == t) & (F.col("model") == m), F.lit(v[0])) if fill is None else fill.when(
-                    (F.col("task") == t) & (F.col("model") == m), F.lit(v[0])
-                )
-        imputed_cols.append(F.coalesce(expr, fill).alias(c) if fill is not None else expr.alias(c))
-    imputed = materialize(rows.select("task", "model", "prediction_id", KEY, "predicted", *imputed_cols))
-    quart = _grouped_quantiles(imputed, names, [0.25, 0.5, 0.75])
-    parts = []
-    for t, m in groups:
-        group = imputed.where((F.col("task") == t) & (F.col("model") == m))
-        scaled_cols = []
-        for c in names:
-            q = quart.get((t, m, c))
-            if q is None:
-                scaled_cols.append(F.lit(0.0).alias(c))
-                continue
-            scale = (q[2] - q[0]) or 1.0
-            scaled_cols.append(((col(c) - F.lit(q[1])) / F.lit(scale)).alias(c))
-        scaled = group.select("task", "model", "prediction_id", KEY, "predicted", *scaled_cols)
-        moments = pair_moments(scaled, names)
-        cov = np.nan_to_num(moments.covariance(ddof=1))
+    fills = spark.createDataFrame(
+        [(t, m, c, v[0]) for (t, m, c), v in medians.items()], "task string, model string, column string, fill double"
+    )
+    long = rows.select(
+        "task",
+        "model",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
+    ).select("task", "model", "kv.column", "kv.value")
+    imputed_long = long.join(F.broadcast(fills), ["task", "model", "column"]).select(
+        "task", "model", "column", F.coalesce("value", "fill").alias("value")
+    )
+    quart = exact_quantiles(imputed_long, ["task", "model", "column"], "value", [0.25, 0.5, 0.75])
+    gid = {g: i for i, g in enumerate(groups)}
+    gid_col = F.lit(None).cast("int")
+    for (t, m), i in gid.items():
+        gid_col = F.when((F.col("task") == t) & (F.col("model") == m), F.lit(i)).otherwise(gid_col)
+    params = spark.createDataFrame(
+        [
+            (t, m, c, medians[(t, m, c)][0], quart[(t, m, c)][1], (quart[(t, m, c)][2] - quart[(t, m, c)][0]) or 1.0)
+            for (t, m) in groups
+            for c in names
+            if (t, m, c) in quart
+        ],
+        "task string, model string, column string, fill double, center double, scale double",
+    )
+    scaled_long = (
+        rows.select(
+            "task",
+            "model",
+            "prediction_id",
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
+        )
+        .select("task", "model", "prediction_id", "kv.column", "kv.value")
+        .join(F.broadcast(params), ["task", "model", "column"])
+        .select("task", "model", "prediction_id", "column", ((F.coalesce("value", "fill") - F.col("center")) / F.col("scale")).alias("v"))
+    )
+    scaled = materialize(
+        scaled_long.groupBy("task", "model", "prediction_id").pivot("column", names).agg(F.first("v"))
+    ).join(rows.select("task", "model", "prediction_id", KEY, "predicted"), ["task", "model", "prediction_id"])
+    scaled = scaled.withColumn("__g", gid_col)
+    moments = grouped_pair_moments(scaled, "__g", names)
+    loadings = []
+    for (t, m), i in gid.items():
+        mo = moments[i]
+        cov = np.nan_to_num(mo.covariance(ddof=1))
         values, vectors = np.linalg.eigh(cov)
         axes = vectors[:, np.argsort(values)[::-1][:DIMS]].T
-        for i in range(axes.shape[0]):
-            if axes[i, np.argmax(np.abs(axes[i]))] < 0:
-                axes[i] = -axes[i]
-        means = np.nan_to_num(moments.means())
-        coords = [
-            balanced_sum([(col(c) - F.lit(float(mu))) * F.lit(float(w)) for c, mu, w in zip(names, means, axis)]).alias(f"x{i + 1}")
-            for i, axis in enumerate(axes)
-        ]
-        parts.append(scaled.select("task", "model", "prediction_id", KEY, "predicted", *coords))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for k in range(axes.shape[0]):
+            if axes[k, np.argmax(np.abs(axes[k]))] < 0:
+                axes[k] = -axes[k]
+        means = np.nan_to_num(mo.means())
+        for k in range(axes.shape[0]):
+            for j, c in enumerate(names):
+                loadings.append((t, m, c, k + 1, float(means[j]), float(axes[k, j])))
+    load = spark.createDataFrame(loadings, "task string, model string, column string, comp int, mean double, w double")
+    coords = (
+        scaled_long.join(F.broadcast(load), ["task", "model", "column"])
+        .groupBy("task", "model", "prediction_id")
+        .pivot("comp", list(range(1, DIMS + 1)))
+        .agg(F.sum((F.col("v") - F.col("mean")) * F.col("w")))
+    )
+    for k in range(1, DIMS + 1):
+        coords = coords.withColumnRenamed(str(k), f"x{k}")
+    return rows.select("task", "model", "prediction_id", KEY, "predicted").join(coords, ["task", "model", "prediction_id"])
