@@ -66,3 +66,18 @@ def row_sum_and_std(names: Sequence[str]) -> tuple[Column, Column]:
 
 def cast_double(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns({c: col(c).cast("double") for c in names})
+
+
+def stack_columns(
+    df: DataFrame, names: Sequence[str], key: str = "column", value: str = "value", keep: Sequence[str] = (), cast: str = "double"
+) -> DataFrame:
+    """Unpivot ``names`` into ``(key, value)`` rows with SQL ``stack``, carrying the ``keep`` columns along.
+
+    ``stack`` is a single generator expression, which compiles far smaller code on wide tables than exploding
+    an array of structs.
+    """
+    def literal(name: str) -> str:
+        return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    pairs = ", ".join(f"{literal(c)}, cast(`{c}` as {cast})" for c in names)
+    return df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(names)}, {pairs}) as (`{key}`, `{value}`)")

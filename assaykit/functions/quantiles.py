@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from assaykit.functions.columns import col
+from assaykit.functions.columns import col, stack_columns
 
 # Cut points taken per narrowing pass and the sketch accuracy used for them.
 _CUTS = 1000
@@ -44,13 +44,7 @@ def _extend(base: StructType, *fields: tuple[str, str]) -> StructType:
 
 def long_values(df: DataFrame, names: Sequence[str], key: str = "column", value: str = "value") -> DataFrame:
     """Unpivot ``names`` into ``(key, value)`` rows as doubles, dropping nulls."""
-    stacked = df.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(c).alias(key), col(c).cast("double").alias(value)) for c in names]
-            )
-        ).alias("kv")
-    ).select(f"kv.{key}", f"kv.{value}")
+    stacked = stack_columns(df, names, key, value)
     return stacked.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from assaykit.functions.columns import col
+from assaykit.functions.columns import col, stack_columns
 from assaykit.functions.moments import pair_moments
 from assaykit.functions.quantiles import approx_column_quantiles, column_quantiles, long_values
 
@@ -247,10 +247,7 @@ def box_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def box_outliers(df: DataFrame, stats: DataFrame, key: str = "row_id") -> DataFrame:
     """Rows beyond a column's whiskers: key, column, value and side ('low' or 'high')."""
     names = [r["column"] for r in stats.select("column").collect()]
-    long = df.select(
-        key,
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
-    ).select(key, "kv.column", "kv.value")
+    long = stack_columns(df, names, keep=[key])
     bounds = F.broadcast(stats.select("column", "lower_whisker", "upper_whisker"))
     return (
         long.join(bounds, "column")

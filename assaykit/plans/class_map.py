@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaykit.functions.columns import col
+from assaykit.functions.columns import col, stack_columns
 from assaykit.functions.moments import grouped_pair_moments
 from assaykit.functions.quantiles import exact_quantiles
 from assaykit.operators import evaluation
@@ -23,11 +23,7 @@ DIMS = 3
 
 
 def _grouped_quantiles(df: DataFrame, names: list[str], probs: list[float]) -> dict[tuple, list[float]]:
-    long = df.select(
-        "task",
-        "model",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
-    ).select("task", "model", "kv.column", "kv.value")
+    long = stack_columns(df, names, keep=["task", "model"])
     return exact_quantiles(long.where(F.col("value").isNotNull()), ["task", "model", "column"], "value", probs)
 
 
@@ -49,11 +45,7 @@ def class_map(spark: SparkSession, data_dir: str) -> DataFrame:
     fills = spark.createDataFrame(
         [(t, m, c, v[0]) for (t, m, c), v in medians.items()], "task string, model string, column string, fill double"
     )
-    long = rows.select(
-        "task",
-        "model",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
-    ).select("task", "model", "kv.column", "kv.value")
+    long = stack_columns(rows, names, keep=["task", "model"])
     imputed_long = long.join(F.broadcast(fills), ["task", "model", "column"]).select(
         "task", "model", "column", F.coalesce("value", "fill").alias("value")
     )
@@ -72,13 +64,7 @@ def class_map(spark: SparkSession, data_dir: str) -> DataFrame:
         "task string, model string, column string, fill double, center double, scale double",
     )
     scaled_long = (
-        rows.select(
-            "task",
-            "model",
-            "prediction_id",
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).cast("double").alias("value")) for c in names])).alias("kv"),
-        )
-        .select("task", "model", "prediction_id", "kv.column", "kv.value")
+        stack_columns(rows, names, keep=["task", "model", "prediction_id"])
         .join(F.broadcast(params), ["task", "model", "column"])
         .select("task", "model", "prediction_id", "column", ((F.coalesce("value", "fill") - F.col("center")) / F.col("scale")).alias("v"))
     )
