@@ -73,7 +73,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def report_dir(spark: SparkSession, explicit: str | None = None) -> str | None:
-    """Where jobs write their side reports: the explicit argument, else ``spark.assaykit.reportDir``."""
-    if explicit:
-        return explicit
-    return spark.conf.get("spark.assaykit.reportDir", None)
+    """Where a job run writes its side reports: a new ``run-…`` folder under the explicit argument, else under
+    ``spark.assaykit.reportDir``; None when neither is set. Each run gets its own folder, so no earlier report
+    is ever replaced."""
+    base = explicit or spark.conf.get("spark.assaykit.reportDir", None)
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"

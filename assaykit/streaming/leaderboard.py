@@ -8,14 +8,15 @@ Each micro-batch is reduced to small mergeable increments, written idempotently
   sum of squares (merged with Chan's formula), and correct classifications;
 - per (task, model, score): positive and negative counts, from which ROC area and average precision follow.
 
-A restart resumes from the checkpoint: batches already committed are not replayed, and a replayed batch overwrites
-its own increment, so no row is counted twice or lost. The leaderboard is an aggregate over the increments, whose
+A restart resumes from the checkpoint: batches already committed are not replayed, and a replayed batch writes a
+new attempt of which only one is read, so no row is counted twice or lost. The leaderboard is an aggregate over the increments, whose
 size is bounded by the number of models and distinct scores, not by the number of rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +50,27 @@ def _increments(batch: DataFrame, batch_id: int, folder: str) -> None:
             F.sum(F.when(F.col("actual") == 1, 0).otherwise(1)).cast("bigint").alias("neg"),
         )
     )
+    # Each attempt at a batch writes a new folder and, once complete, a marker; readers use one marked attempt
+    # per batch, so a replayed batch never counts twice and nothing already written is ever removed.
+    attempt = uuid.uuid4().hex
     for name, df in (("groups", groups), ("scores", scores)):
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{folder}/{name}")
-        )
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}/batch_id={batch_id}/attempt={attempt}")
+    spark = batch.sparkSession
+    spark.createDataFrame([(True,)], "complete boolean").write.mode("errorifexists").parquet(
+        f"{folder}/done/batch_id={batch_id}/attempt={attempt}"
+    )
+
+
+def _committed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rows of ``name`` from exactly one completed attempt per batch."""
+    done = spark.read.parquet(f"{folder}/done").select("batch_id", "attempt")
+    chosen = done.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{folder}/{name}").join(F.broadcast(chosen), ["batch_id", "attempt"])
 
 
 def leaderboard_from_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the increments into one leaderboard row per (task, model)."""
-    g = spark.read.parquet(f"{folder}/groups")
+    g = _committed(spark, folder, "groups")
     totals = g.groupBy(*GROUP).agg(
         F.max("params").alias("params"),
         F.sum("used").alias("rows"),
@@ -75,7 +84,7 @@ def leaderboard_from_increments(spark: SparkSession, folder: str) -> DataFrame:
     )
     merged = totals.join(sst, GROUP, "left")
     r2 = F.when(F.col("sst") > 0, 1 - F.col("sse") / F.col("sst")).when(F.col("sse") == 0, 1.0).otherwise(0.0)
-    per_score = spark.read.parquet(f"{folder}/scores").groupBy(*GROUP, "score").agg(
+    per_score = _committed(spark, folder, "scores").groupBy(*GROUP, "score").agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
     points = evaluation.points_from_counts(per_score)
