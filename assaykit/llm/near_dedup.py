@@ -6,10 +6,10 @@ and documents that links connect form a component.
 1. Texts with equal sets are one from here on, so exact copies never meet each other.
 2. Each set gets ``BANDS * ROWS`` minima of universal hashes. Sets that agree on all rows of a band share a bucket. At
    a similarity of 0.85, one pair in two million shares none.
-3. Each bucket links its members to a few of them, not to each other. Links are checked on the signatures, then on the
+3. Each bucket links its members to two of them, not to each other. Links are checked on the signatures, then on the
    full sets, and give first components.
-4. Only members of a bucket that are still in different components are compared with each other. This finds the links
-   that the few missed, without all pairs within a group of copies.
+4. Only members of a bucket that are still in different components, and whose sets may have enough in common, are
+   compared with each other. This finds the links that the two missed, without all pairs within a group of copies.
 """
 
 from __future__ import annotations
@@ -81,21 +81,52 @@ def _buckets(sets: DataFrame) -> DataFrame:
 
 
 def _first_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with three of its members: the smallest id and those with the smallest two hashes."""
-    centres = [F.min("doc_id"), *(F.min(F.struct(F.xxhash64(F.lit(k), "doc_id"), "doc_id"))["doc_id"] for k in range(2))]
-    found = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.array_distinct(F.array(*centres)).alias("centres"))
-    pairs = buckets.join(found.where("n > 1").drop("n"), "bucket").select("doc_id", F.explode("centres").alias("centre"))
+    """Each member of a bucket with two of its members: the one that shares buckets with the most others, and a random one.
+
+    Copies of one text share more buckets with the original than with each other, so the first is close to most of them.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(buckets.join(sizes, "bucket"), "shared-buckets")
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = [F.max(F.struct("company", -F.col("doc_id"), "doc_id"))["doc_id"], F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]]
+    found = shared.join(company, "doc_id").groupBy("bucket").agg(F.array_distinct(F.array(*centres)).alias("centres"))
+    pairs = shared.join(found, "bucket").select("doc_id", F.explode("centres").alias("centre"))
     return pairs.where("doc_id != centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
-def _later_pairs(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs within a bucket whose members are in different components."""
+def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that hold more than one component."""
     placed = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    members = saved(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    one, other = members.alias("x"), members.alias("y")
-    pairs = one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")))
+    return saved(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+
+
+def _later_pairs(members: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs within a bucket that are in different components and may still be linked.
+
+    A shingle that no other member has can't be common to a pair. So a set has at most ``free`` shingles in common with
+    any other, which rules out most pairs, and most of those that edited a text too much, without comparing them.
+    """
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
+                found = np.frombuffer(shingles.as_py(), "<i8")
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], names=["doc_id", "shingle"])
+
+    single = full.mapInArrow(one_by_one, "doc_id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    free = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    facts = sets.select("doc_id", "n_shingles").join(full.select("doc_id"), "doc_id").join(own, "doc_id", "left")
+    members = members.join(facts.select("doc_id", "n_shingles", free.alias("free")), "doc_id")
+    least = members.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
+    union = F.col("n_shingles") - F.col("free") + F.greatest("least", "free")
+    members = saved(members.join(least, "bucket").where(100 * F.col("free") >= percent * union).drop("least"), "open-members")
+    x, y = members.alias("x"), members.alias("y")
+    common = F.least("x.free", "y.free")
+    possible = 100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common)
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & possible)
     return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
@@ -116,32 +147,41 @@ def _where(pairs: DataFrame, column: str, test: Callable[[bytes, bytes], bool])
     return pairs.select("a", "b", f"a_{column}", f"b_{column}").mapInArrow(check, "a long, b long")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough: first by size and signature, then for certain."""
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and signatures allow the similarity."""
     share, n = percent / 100, BANDS * ROWS
     least_equal = n * (share - _SLACK * (share * (1 - share) / n) ** 0.5)
 
     def alike(a: bytes, b: bytes) -> bool:
         return np.count_nonzero(np.frombuffer(a, "<u4") == np.frombuffer(b, "<u4")) >= least_equal
 
-    def similar(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
-        both = np.sort(np.concatenate([x, y]))
-        common = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * common >= percent * (len(both) - common)
-
     sized = _with_both(pairs, sets.select("doc_id", "n_shingles", "signature"))
     sized = sized.where(100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles"))
-    likely = saved(_where(sized, "signature", alike), "likely-pairs")
+    return saved(_where(sized, "signature", alike), "likely-pairs")
+
+
+def _full_sets(texts: DataFrame, wanted: DataFrame, words_each: int) -> DataFrame:
+    """The shingle sets of the documents that ``wanted`` lists."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_py(), words_each).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(shingles, "doc_id long, shingles binary")
-    return _where(_with_both(likely, saved(full, "shingle-sets")), "shingles", similar)
+    chosen = texts.join(wanted.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+    return saved(chosen.mapInArrow(shingles, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sets")
+
+
+def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+
+    def similar(a: bytes, b: bytes) -> bool:
+        x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
+        both = np.sort(np.concatenate([x, y]))
+        common = np.count_nonzero(both[1:] == both[:-1])
+        return 100 * common >= percent * (len(both) - common)
+
+    return saved(_where(_with_both(pairs, full), "shingles", similar), "links")
 
 
 def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,8 +197,12 @@ def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80, id
     sets = usable.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = saved(sets.drop("set_key"), "sets")
     buckets = _buckets(sets)
-    links = saved(_links(_first_pairs(buckets), sets, texts, words_each, percent), "links")
-    later = _links(_later_pairs(buckets, connected_components(links)), sets, texts, words_each, percent)
+    likely = _likely(_first_pairs(buckets), sets, percent)
+    full = _full_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), words_each)
+    links = _similar(likely, full, percent)
+    members = _mixed_buckets(buckets, connected_components(links))
+    full = _full_sets(texts, members.select("doc_id"), words_each)
+    later = _similar(_likely(_later_pairs(members, sets, full, percent), sets, percent), full, percent)
     components = connected_components(links.union(later)).withColumnRenamed("node", "first")
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left").join(components, "first", "left")
     component = F.coalesce("component", "first", "doc_id")
