@@ -79,5 +79,7 @@ def stack_columns(
     def literal(name: str) -> str:
         return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+    if not names:
+        return df.selectExpr(*[f"`{k}`" for k in keep], f"'' as `{key}`", f"cast(null as {cast}) as `{value}`").where("false")
     pairs = ", ".join(f"{literal(c)}, cast(`{c}` as {cast})" for c in names)
     return df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(names)}, {pairs}) as (`{key}`, `{value}`)")

@@ -6,8 +6,8 @@ values (the pandas / numpy default), so ``1, 2, 3, 4`` has quartiles 1.75, 2.5 a
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in one task, which does not survive
 a column holding a third of a large table. ``exact_quantiles`` instead narrows a value interval around each
 wanted order statistic with mergeable sketches (``percentile_approx``) and exact counts, both ordinary
-distributed aggregates, until the interval holds at most ``max_group_rows`` values; only then are those few
-values sorted, in a window bounded by that size. The driver only ever sees per-column summaries.
+distributed aggregates, until the interval holds a single distinct value, which is the answer, or at most
+``max_group_rows`` values; only then are those few values sorted, in a window bounded by that size. The driver only ever sees per-column summaries.
 """
 
 from __future__ import annotations
@@ -83,11 +83,8 @@ def exact_quantiles(
 
     key_schema = values.select(*keys).schema
 
-    # Narrow wide intervals until each holds at most max_group_rows values.
-    for _ in range(16):
-        wide = [t for t in targets.values() if t.inside > max_group_rows]
-        if not wide:
-            break
+    # Narrow wide intervals until each holds one distinct value or at most max_group_rows values.
+    while wide := [t for t in targets.values() if t.inside > max_group_rows and t.lo < t.hi]:
         rows = [(*t.key, i, float(t.lo), float(t.hi)) for i, t in enumerate(wide)]
         tf = F.broadcast(spark.createDataFrame(rows, _extend(key_schema, ("tid", "int"), ("lo", "double"), ("hi", "double"))))
         joined = values.join(tf, keys).where((v >= F.col("lo")) & (v <= F.col("hi")))
@@ -105,6 +102,9 @@ def exact_quantiles(
             j = int(q * _CUTS)
             lo = t.lo if j - 2 <= 0 else max(t.lo, c[j - 2])
             hi = t.hi if j + 3 >= _CUTS else min(t.hi, c[j + 3])
+            if (lo, hi) == (t.lo, t.hi):
+                # One value at an end fills almost the whole interval: split it off.
+                lo, hi = (math.nextafter(lo, math.inf), hi) if q > 0.5 else (lo, math.nextafter(hi, -math.inf))
             proposals.append((lo, hi))
         rows = [(*t.key, i, float(t.lo), float(t.hi), float(lo), float(hi)) for i, (t, (lo, hi)) in enumerate(zip(wide, proposals))]
         schema = _extend(
@@ -124,17 +124,20 @@ def exact_quantiles(
         by_tid = {r["tid"]: r for r in counted}
         for i, (t, (lo, hi)) in enumerate(zip(wide, proposals)):
             r = by_tid[i]
-            below = t.below + int(r["skip"])
-            inside = int(r["inside"])
-            if below <= t.rank < below + inside and inside < t.inside:
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+            skip, inside = int(r["skip"]), int(r["inside"])
+            if t.rank < t.below + skip:
+                t.hi, t.inside = math.nextafter(lo, -math.inf), skip
+            elif t.rank < t.below + skip + inside:
+                t.lo, t.hi, t.below, t.inside = lo, hi, t.below + skip, inside
             else:
-                # The sketch missed its bound (should not happen); fall back to sorting the current interval.
-                t.inside = min(t.inside, max_group_rows)
+                t.lo, t.below, t.inside = math.nextafter(hi, math.inf), t.below + skip + inside, t.inside - skip - inside
 
-    # Resolve: sort the values of each distinct interval and pick the wanted ranks.
+    # An interval of one value is its own answer. Sort the values of each other one and pick the wanted ranks.
+    order_stat = {(t.key, t.rank): float(t.lo) for t in targets.values() if t.lo == t.hi}
     groups: dict[tuple, list[_Target]] = {}
     for t in targets.values():
+        if t.lo == t.hi:
+            continue
         groups.setdefault((t.key, t.lo, t.hi, t.below), []).append(t)
     rows = []
     for gid, ((k, lo, hi, below), items) in enumerate(groups.items()):
@@ -152,7 +155,7 @@ def exact_quantiles(
         .select(*keys, "rank", v.alias("v"))
         .collect()
     )
-    order_stat = {(tuple(r[c] for c in keys), int(r["rank"])): float(r["v"]) for r in picked}
+    order_stat |= {(tuple(r[c] for c in keys), int(r["rank"])): float(r["v"]) for r in picked}
     out: dict[tuple, list[float | None]] = {}
     for k, n in sizes.items():
         qs = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaykit.operators import cleaning, profiling
 from assaykit.functions.columns import row_sum_and_std, with_prefix
 from assaykit.operators.features import add_fragment_totals
-from assaykit.session import checkpoint_dir, report_dir
+from assaykit.session import checkpoint_dir, report_dir, scratch_path
 from assaykit.sources.reports import write_report
 from assaykit.sources.tables import (
     COMPOUND_ID,
@@ -191,8 +191,8 @@ def workbook_cells(spark: SparkSession, data_dir: str, report: str | None = None
     from assaykit.sources.tables import read_workbook_files
 
     decoded = workbooks.decode_workbooks(read_workbook_files(spark, data_dir))
-    folder = report_dir(spark, report)
-    if folder:
-        decoded = decoded.persist()
-        write_report(workbooks.quarantine(decoded), folder, "workbook_quarantine")
+    path = scratch_path(spark, "workbook-cells")
+    decoded.write.parquet(path)
+    decoded = spark.read.parquet(path)
+    write_report(workbooks.quarantine(decoded), report_dir(spark, report), "workbook_quarantine")
     return workbooks.workbook_cells(decoded)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,8 +53,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a fresh folder under the system temp dir is created and
-    registered, so local runs work; on a cluster the configured shared folder is always used.
+    When a local session has none, a fresh folder under the system temp dir is created and registered. On a cluster
+    the setting is required, since machines don't share their temp folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -61,6 +62,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="assaykit-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -72,11 +75,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def report_dir(spark: SparkSession, explicit: str | None = None) -> str | None:
-    """Where a job run writes its side reports: a new ``run-…`` folder under the explicit argument, else under
-    ``spark.assaykit.reportDir``; None when neither is set. Each run gets its own folder, so no earlier report
-    is ever replaced."""
-    base = explicit or spark.conf.get("spark.assaykit.reportDir", None)
-    if not base:
-        return None
+def state_dir(spark: SparkSession, name: str) -> str:
+    """A folder that a later application finds again: ``name`` under the configured ``spark.checkpoint.dir``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_dir(spark)).rstrip('/')}/{name}"
+
+
+def report_dir(spark: SparkSession, explicit: str | None = None) -> str:
+    """Where a job run writes its side reports: a new ``run-…`` folder, so no earlier report is ever replaced.
+
+    It lies under the explicit argument, else under ``spark.assaykit.reportDir``, else under ``reports`` in the shared
+    checkpoint folder.
+    """
+    base = explicit or spark.conf.get("spark.assaykit.reportDir", None) or state_dir(spark, "reports")
     return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.operators import evaluation
-from assaykit.session import checkpoint_dir
+from assaykit.session import state_dir
 from assaykit.sources.tables import table_path
 
 GROUP = ["task", "model"]
@@ -104,30 +104,46 @@ def leaderboard_from_increments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_stream(spark: SparkSession, folder: str, pattern: str, state_dir: str, files_per_trigger: int = 1) -> None:
-    """Process every file of ``folder`` matching ``pattern`` (resuming from ``state_dir``) and stop."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
-        .dropDuplicates(["prediction_id"])
-    )
+def run_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> None:
+    """Process the files of the table at ``source``, a file or a folder, that ``state`` doesn't know yet, and stop.
+
+    Each batch adds its increments and publishes the leaderboard so far under ``<state>/leaderboard/batch_id=…``.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _increments(batch, batch_id, f"{state}/increments")
+        finally:
+            batch.unpersist()
+        board = leaderboard_from_increments(batch.sparkSession, f"{state}/increments")
+        board.write.mode("errorifexists").parquet(f"{state}/leaderboard/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    table = spark.read.parquet(source)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    row = table.select("_metadata.file_name").first()
+    if row is not None and row["file_name"] == name:
+        # Streams watch folders; a table in one file is the only file of that name in its folder.
+        rows = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        rows = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: _increments(df, bid, f"{state_dir}/increments"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        rows.dropDuplicates(["prediction_id"])
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def stream_model_leaderboard(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Leaderboard of the scored rows read as a stream; state lives under ``state_dir`` (stable per source)."""
+def stream_model_leaderboard(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Leaderboard of the scored rows read as a stream.
+
+    ``state`` defaults to a folder that belongs to the source, so a later application resumes where this one stopped.
+    """
     source = table_path(data_dir, "holdout_predictions")
-    if state_dir is None:
-        digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-        state_dir = f"{checkpoint_dir(spark).rstrip('/')}/stream_model_leaderboard/{digest}"
-    run_stream(spark, data_dir, "holdout_predictions*.parquet", state_dir)
-    return leaderboard_from_increments(spark, f"{state_dir}/increments")
+    state = state or state_dir(spark, f"stream_model_leaderboard/{hashlib.sha1(source.encode()).hexdigest()[:16]}")
+    run_stream(spark, source, state)
+    return leaderboard_from_increments(spark, f"{state}/increments")

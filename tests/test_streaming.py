@@ -7,7 +7,7 @@ import pandas as pd
 
 from assaykit.compare import frames_match
 from assaykit.operators import evaluation
-from assaykit.streaming.leaderboard import leaderboard_from_increments, run_stream
+from assaykit.streaming.leaderboard import leaderboard_from_increments, run_stream, stream_model_leaderboard
 
 
 def test_stream_counts_late_copies_once_and_survives_restart(spark, small_dir):
@@ -17,12 +17,21 @@ def test_stream_counts_late_copies_once_and_survives_restart(spark, small_dir):
     # Three arrivals; the last one repeats rows of the first (retried writes).
     parts = [table.iloc[::3], table.iloc[1::3], pd.concat([table.iloc[2::3], table.iloc[::3].head(10)])]
     parts[0].to_parquet(os.path.join(folder, "holdout_predictions_0.parquet"))
-    run_stream(spark, folder, "holdout_predictions*.parquet", state)
+    run_stream(spark, folder, state)
     for i, part in enumerate(parts[1:], start=1):
         part.to_parquet(os.path.join(folder, f"holdout_predictions_{i}.parquet"))
-    run_stream(spark, folder, "holdout_predictions*.parquet", state)
-    run_stream(spark, folder, "holdout_predictions*.parquet", state)
+    run_stream(spark, folder, state)
+    run_stream(spark, folder, state)
+    published = spark.read.parquet(f"{state}/leaderboard").groupBy("batch_id").count().count()
+    assert published == 3
     streamed = leaderboard_from_increments(spark, f"{state}/increments").toPandas()
     batch = evaluation.leaderboard(spark.read.parquet(os.path.join(small_dir, "holdout_predictions.parquet"))).toPandas()
     ok, message = frames_match(streamed, batch, digits=9)
     assert ok, message
+
+
+def test_default_state_is_found_again_and_the_table_may_be_one_file(spark, small_dir):
+    first = stream_model_leaderboard(spark, small_dir).toPandas()
+    again = stream_model_leaderboard(spark, small_dir).toPandas()
+    ok, message = frames_match(again, first)
+    assert ok and len(first) > 0, message
