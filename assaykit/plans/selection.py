@@ -128,12 +128,12 @@ def correlation_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binned mutual information of each imputed, variance-filtered SI regression feature with log SI, ranked."""
+    """Binned mutual information of each imputed SI regression feature with log SI, ranked."""
     rows = materialize(features.recipe_si_regression(cleaning.clean_standard(read_compounds(spark, data_dir))))
     feats = model_features(rows)
     fitted = transformers.fit_medians(rows, feats)
     imputed = fitted.apply(rows, keep=[KEY, "SI"])
-    kept = transformers.fit_variance_filter(imputed, fitted.kept).kept
+    kept = fitted.kept
     mi = transformers.binned_mutual_information(imputed, kept, "SI")
     positions = {f: i for i, f in enumerate(feats)}
     order = sorted(kept, key=lambda f: (-mi[f], positions[f]))
