@@ -188,23 +188,40 @@ def _pattern() -> re.Pattern:
 
 
 _ANY = _pattern()
+_LOOKS = {name: re.compile(look) for name, (look, _) in KINDS.items()}
+
+
+def _replacement(text: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """The kind, end and pseudonym of the personal data that begins at ``start``, or None if nothing there is valid.
+
+    A look may take in a short neighbour, such as the expiry date after a card number. So if the longest match fails
+    its check, those that end at an earlier separator are tried, and then the other kinds.
+    """
+    for kind, look in _LOOKS.items():
+        match = look.match(text, start)
+        ends = [match.end(), *(k for k in range(match.end() - 1, start, -1) if not text[k].isalnum())] if match else []
+        for end in ends:
+            if look.fullmatch(text, start, end) and (new := KINDS[kind][1](text[start:end], key)) is not None:
+                return kind, end, new
+    return None
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with its personal data replaced, and the kind of each replacement."""
     if not _HINT.search(text):
         return text, []
-    kinds = []
-
-    def replace(match: re.Match) -> str:
-        kind = next(k for k in KINDS if match[k] is not None)
-        new = KINDS[kind][1](match[0], key)
-        if new is None:
-            return match[0]
-        kinds.append(kind)
-        return new
-
-    return _ANY.sub(replace, text), kinds
+    kinds, parts, done, at = [], [], 0, 0
+    while match := _ANY.search(text, at):
+        start = match.start()
+        if found := _replacement(text, start, key):
+            kind, at, new = found
+            kinds.append(kind)
+            parts += text[done:start], new
+            done = at
+        else:
+            # Only what begins here was judged; the next group of characters may begin something valid.
+            at = next((k for k in range(start + 1, match.end()) if not text[k].isalnum()), match.end())
+    return "".join(parts) + text[done:], kinds
 
 
 def pseudonymise(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

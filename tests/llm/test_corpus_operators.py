@@ -76,6 +76,24 @@ def test_pseudonyms_keep_form_and_links(odd):
     assert Counter((r["doc_id"], r["text"]) for r in rows) == Counter((r["doc_id"], r["text"]) for r in odd.collect())
 
 
+def test_pseudonyms_of_numbers_with_short_neighbours():
+    key = b"key for the test"
+    # Made up for the test.
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "555-123-4567"
+    for found, kind, before, after in [
+        (card, "card", "", " 12/26"),
+        (card, "card", "", " 123"),
+        (card, "card", "12 ", ""),
+        (card, "card", "1234 ", " 12/26"),
+        (iban, "iban", "", " BIC"),
+        (iban, "iban", "XY99 ", " EUR 20"),
+        (phone, "phone", "", " 1234"),
+    ]:
+        new, kinds = pseudonyms.pseudonymised(f"Pay {before}{found}{after}.", key)
+        alone, _ = pseudonyms.pseudonymised(found, key)
+        assert (new, kinds) == (f"Pay {before}{alone}{after}.", [kind]) and alone != found
+
+
 def test_boosted_trees_learn_and_stand_empty_input():
     random_ = np.random.default_rng(0)
     x = random_.normal(size=(3000, 4))
