@@ -37,9 +37,15 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``documents`` that ``exact_copies`` keeps, with all their columns."""
-    dropped = exact_copies(documents, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("__dropped"))
-    return documents.join(dropped.hint("shuffle_hash"), documents[id_col].eqNullSafe(F.col("__dropped")), "left_anti")
+    """One row of ``documents`` for each distinct text, with all its columns.
+
+    It is a row with the id that ``exact_copies`` keeps. Rows are judged one by one, so ids may be null or shared by
+    different texts; of rows that share id and text one stays.
+    """
+    text = normalised(F.coalesce(documents[text_col].cast("string"), F.lit("")))
+    doc_id = documents[id_col].cast("long")
+    first = F.min_by(F.struct("*"), F.struct(doc_id.isNull(), doc_id))
+    return documents.groupBy(F.sha2(text, 256).alias("__text_sha256")).agg(first.alias("__row")).select("__row.*")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

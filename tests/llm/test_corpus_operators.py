@@ -56,10 +56,17 @@ def test_exact_copies(odd, empty):
     assert all(r["kept"] == (r["doc_id"] == r["keep_id"]) for r in found)
     kept = exact_dedup.drop_exact_copies(odd)
     assert kept.columns == odd.columns
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([0, 1, 4, 5, 5, 6, 7])
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([0, 1, 4, 5, 6, 7])
     assert exact_dedup.exact_copies(empty).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(1, "a"), (None, "a"), (None, "b"), (None, "b"), (None, "c"), (2, "d"), (3, "d"), (3, "e"), (4, "f"), (4, "f")]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, "a"), (None, "b"), (None, "c"), (2, "d"), (3, "e"), (4, "f")]
+    assert Counter(map(tuple, kept.collect())) == Counter(expected)
+
+
 def test_pseudonyms_keep_form_and_links(odd):
     key = b"key for the test"
     assert sorted(pseudonyms.permute(k, 997, key, "test") for k in range(997)) == list(range(997))
