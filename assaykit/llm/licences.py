@@ -79,6 +79,50 @@ LICENCE_TEXTS = [
     ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_GRANT}\n\n{_BSD_NAMES}\n\n{_BSD_DISCLAIMER}"),
 ]
 
+#: SPDX identifier and canonical digest of longer licences: the whole text, and the terms alone without the appendix on how
+#: to apply them. The GNU licences also occur with an earlier postal address.
+LICENCE_DIGESTS = [
+    ("Apache-2.0", "6f8716b0d5285d7c798fdf27386b861a"),
+    ("Apache-2.0", "aa27a00bf21a1a7199ce5a0c9a00d619"),
+    ("Apache-2.0", "24048dc50541ad5999d08c4bd85303a9"),
+    ("Artistic-1.0-Perl", "01297679267ad921516667ccd889865e"),
+    ("BSD-3-Clause", "ddcd765ed0a3236bf96e15f76c36983a"),
+    ("CC0-1.0", "93a180096f6cfcf2c0dd24f75c2eec48"),
+    ("GFDL-1.2-only", "7a0a547ecac612b526676be523eacf80"),
+    ("GFDL-1.2-only", "24be9c6858a0ff3bc16d33cf18f22a46"),
+    ("GFDL-1.3-only", "7132e8380bc59358f27c3129a2136bf1"),
+    ("GPL-1.0-only", "e64afbb3eb9ed9907294af675f791aba"),
+    ("GPL-1.0-only", "90ded935d5d4d7be15cb85838b926d01"),
+    ("GPL-1.0-only", "dbf3c47f5a8f127e58d08cabc1ebb916"),
+    ("GPL-1.0-only", "21fa8693acc5194a648fe02e11f65a72"),
+    ("GPL-1.0-only", "da6ee79e2b3619fa9cf017a4e072cc9b"),
+    ("GPL-1.0-only", "42236161ea1873926dc3bcec91990f44"),
+    ("GPL-2.0-only", "5e39ace6e62f5a7fe9c17b4da986ad8c"),
+    ("GPL-2.0-only", "2e4e0f1b7d7072684b1887ca7b382d05"),
+    ("GPL-2.0-only", "68380dbeadb093b94ecf563db7312db7"),
+    ("GPL-2.0-only", "f2c06efe640b4a281cbe5337cdde80ab"),
+    ("GPL-2.0-only", "70c464a39c71f0cdafe3dc20232bdb78"),
+    ("GPL-2.0-only", "459b34d24dba24298fb60ff38db3a298"),
+    ("GPL-3.0-only", "27c8195f8910e057ef8010f19d38cfcd"),
+    ("GPL-3.0-only", "3594aad580f26ad5dc6b7e1d2428209e"),
+    ("GPL-3.0-only", "0e920fc2c42b4578e7c7ef4039b992a8"),
+    ("LGPL-2.0-only", "543c19e388c6e446f590fe18d12f757d"),
+    ("LGPL-2.0-only", "9006d0863e10aaaff7a149b3846cb8b7"),
+    ("LGPL-2.0-only", "c396ba2f94537628797123bc12cd2d6e"),
+    ("LGPL-2.0-only", "97832943be1e344d51af5aee1b658e4f"),
+    ("LGPL-2.0-only", "af540d7974eceaf34b7be1af9e625de2"),
+    ("LGPL-2.0-only", "5322ffaf49256299c605497b34c37310"),
+    ("LGPL-2.1-only", "b0e7e38dcad323959e0a8b93558f57d3"),
+    ("LGPL-2.1-only", "5b999f09e01cbe45f9ba2db80d3c3b4f"),
+    ("LGPL-2.1-only", "3054b3781b1af43f906dc753acad15ee"),
+    ("LGPL-2.1-only", "eaf6afb73fc860a002bfbccbe6f07ce7"),
+    ("LGPL-2.1-only", "b298897e481d7bf901ef482540e9c05f"),
+    ("LGPL-2.1-only", "287023920f69eab8fd6f0aab57fbf4d6"),
+    ("LGPL-3.0-only", "b31b7335bc37919e8cdd79154e04d88d"),
+    ("MPL-1.1", "9fa8ae3e869a929215034d82982372b5"),
+    ("MPL-2.0", "0d0c617863ffeb16c5cb1f094c2d68b2"),
+]
+
 #: One-line notices by the identifier of the licence they name.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -120,6 +164,7 @@ def find_licences(
     documents: DataFrame,
     texts: list[tuple[str, str]] = LICENCE_TEXTS,
     notices: list[tuple[str, str]] = NOTICES,
+    digests: list[tuple[str, str]] = LICENCE_DIGESTS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -136,8 +181,9 @@ def find_licences(
     rows = ids_and_texts(documents, id_col, text_col)
     found = F.transform(F.split("text", "\n"), lambda line: by_digest[F.md5(canonical(line))])
     rows = rows.select("doc_id", F.md5(canonical(F.col("text"))).alias("digest"), F.array_sort(F.array_distinct(F.array_compact(found))).alias("notice_ids"))
-    whole = _known(spark, [*texts, *notices], "licence_id")
-    return rows.join(whole, "digest", "left").select("doc_id", "licence_id", "notice_ids", "digest")
+    longer = spark.createDataFrame(digests, "licence_id string, digest string").select("digest", "licence_id")
+    whole = _known(spark, [*texts, *notices], "licence_id").union(longer).groupBy("digest").agg(F.min("licence_id").alias("licence_id"))
+    return rows.join(F.broadcast(whole), "digest", "left").select("doc_id", "licence_id", "notice_ids", "digest")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each operator against a plain version of what it computes, on small rows with odd ones among them."""
 
+import os
 import random
 import re
 import zlib
@@ -17,6 +18,8 @@ from assaykit.llm.text_stats import STATS, text_stats
 from assaykit.llm.tokens import default_tokenizer
 from assaykit.session import scratch_path
 
+LICENCE_FOLDER = "/usr/share/common-licenses"
+
 
 def plain_ids(text, end_id):
     tokenizer = Tokenizer.from_file(default_tokenizer())
@@ -191,6 +194,19 @@ def test_licences(spark, odd):
     assert licences.find_licences(odd).where("licence_id IS NOT NULL").count() == 0
 
 
+@pytest.mark.skipif(not os.path.isdir(LICENCE_FOLDER), reason="no licence texts on this machine")
+def test_entire_texts_of_longer_licences(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = []
+    for name in files:
+        with open(f"{LICENCE_FOLDER}/{name}", encoding="utf-8") as file:
+            texts.append(file.read())
+    terms_alone = texts[0][: texts[0].index("APPENDIX")]
+    rows = list(enumerate([*texts, terms_alone, texts[0] + " But not here."]))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["licence_id"] for r in found] == [*files.values(), "Apache-2.0", None]
+
+
 def brute_force_components(rows, words_each, percent):
     sets = {}
     for doc_id, text in rows:
