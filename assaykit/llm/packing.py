@@ -1,9 +1,10 @@
 """Pack documents into training sequences with their lexical neighbours.
 
 Each task packs its documents shard by shard. A shard is an inverted BM25 index over the token ids of its documents.
-A seed document asks the index for its nearest unused neighbours, which fill the window one after the other; the last
-is cut where the window ends, and its rest seeds the next. So every window but a shard's last is full. What is left at
-the end goes into sequences whose lengths are powers of two, which need no padding either.
+A seed document asks the index, with all terms of its whole text, for its nearest unused neighbours, which fill the
+window one after the other; the last is cut where the window ends, and its rest seeds the next. So every window but a
+shard's last is full. What is left at the end goes into sequences whose lengths are powers of two, which need no padding
+either.
 
 Nothing is shuffled, and a task that runs again packs alike.
 """
@@ -27,7 +28,7 @@ _K1, _B = 1.2, 0.75
 class NeighbourIndex:
     """BM25 over documents given as arrays of token ids; forgets documents once they are used."""
 
-    def __init__(self, documents: list[np.ndarray], query_terms: int = 12):
+    def __init__(self, documents: list[np.ndarray]):
         found = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in found])
         terms = np.concatenate([t for t, _ in found])
@@ -41,13 +42,8 @@ class NeighbourIndex:
         self._owner, self._weight = owner[order], weight[order]
         self._ends = np.cumsum(spread)
         self._starts = self._ends - spread
-        # A query is made of the seed's weightiest terms that another document has too.
-        self._queries = []
-        for first, last in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes)):
-            own = term[first:last]
-            heavy = np.where(spread[own] > 1, weight[first:last], 0)
-            top = np.argpartition(-heavy, query_terms)[:query_terms] if len(own) > query_terms else slice(None)
-            self._queries.append(own[top])
+        # A query is made of all terms that another document has too.
+        self._queries = [own[spread[own] > 1] for own in np.split(term, np.cumsum(sizes)[:-1])]
         self._unused = np.ones(len(documents), bool)
 
     def use(self, document: int) -> None:
@@ -55,8 +51,9 @@ class NeighbourIndex:
 
     def neighbours(self, document: int) -> Iterator[int]:
         """Unused documents from the nearest on; those without a common term come last, in their own order."""
-        places = [np.arange(self._starts[t], self._ends[t]) for t in self._queries[document]]
-        at = np.concatenate(places) if places else np.empty(0, np.int64)
+        starts = self._starts[self._queries[document]]
+        sizes = self._ends[self._queries[document]] - starts
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
         scores = np.bincount(self._owner[at], self._weight[at], len(self._unused))
         scores[~self._unused] = -1
         while (best := int(scores.argmax())) >= 0 and scores[best] >= 0:
@@ -75,7 +72,8 @@ def pack(documents: list[bytes], window: int) -> Iterator[list[tuple[int, int, i
     short = [k for k, size in enumerate(sizes) if starts[k] < size]
     if not short:
         return
-    index = NeighbourIndex([np.frombuffer(documents[k], "<u4")[starts[k] :] for k in short])
+    # What is left of a long text is related to the same documents as the whole.
+    index = NeighbourIndex([np.frombuffer(documents[k], "<u4") for k in short])
     sequence, room, near = [], window, iter([0])
     for _ in short:
         found = next(near)

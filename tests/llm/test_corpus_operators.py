@@ -186,6 +186,16 @@ def test_packing_places_each_id_once(odd, empty):
     assert packing.pack_documents(empty, default_tokenizer(), end_id=1).count() == 0
 
 
+def test_neighbours_are_found_by_all_terms_of_the_whole_text():
+    few, many = np.arange(12), np.arange(100, 140)
+    index = packing.NeighbourIndex([np.concatenate([few, few, few, many]), few, many])
+    index.use(0)
+    assert list(index.neighbours(0)) == [2, 1]
+    # Only the beginning of the first document, which fills a window, has terms of the third.
+    documents = [np.array(ids, "<u4").tobytes() for ids in ([*range(8), 50, 51, 52], range(60, 65), range(5))]
+    assert list(packing.pack(documents, 8))[:2] == [[(0, 0, 8)], [(0, 8, 3), (2, 0, 5)]]
+
+
 def test_licences(spark, odd):
     mit = licences.LICENCE_TEXTS[0][1]
     rows = [(1, f"Copyright (c) 2020 Somebody\n\n{mit.upper()}"), (2, "Some text.\n  released under the mit licence!\nMore."), (3, mit + " But not here."), (4, None)]
