@@ -73,14 +73,15 @@ def write_archive(
     again = ~F.col("page_id").eqNullSafe(F.col("first_page")) & (F.col("payload_bytes") >= min_revisit_bytes)
     records = facts.join(firsts, "sha256").withColumn("record_type", F.when(again, "revisit").otherwise("response"))
     records = records.withColumn("refers_to", F.when(again, F.col("first_page"))).withColumn("header", _header(date))
-    records.select("page_id", "record_type", "refers_to", "sha256", "header").write.parquet(f"{folder}/records")
+    records.select("page_id", "sha256", "header").write.parquet(f"{folder}/records")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its payload restored.
 
     Columns: ``page_id``, ``record_type``, ``refers_to``, ``header``, ``payload`` (also of revisits), ``payload_bytes``,
-    ``payload_digest`` and ``record``, the record's bytes as a WARC file holds them. Fails on a damaged payload.
+    ``payload_digest`` and ``record``, the record's bytes as a WARC file holds them. Type, reference and digest are those of
+    the header. Fails on a damaged payload and on a header that doesn't fit its payload.
     """
     stored = spark.read.parquet(f"{folder}/payloads")
     sound = F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("sha256"))
@@ -88,9 +89,26 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     payloads = stored.select(
         F.coalesce(sound, damaged).alias("sha256"), "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
     )
+    records = spark.read.parquet(f"{folder}/records").select("page_id", "sha256", "header")
+    text = F.col("header").cast("string")
+
+    def field(name: str, value: str) -> Column:
+        return F.regexp_extract(text, rf"\r\n{name}: {value}\r\n", 1)
+
+    kind, refers_to = field("WARC-Type", "(response|revisit)"), field("WARC-Refers-To", "<urn:page:([^\r]*)>")
+    length = F.when(kind == "revisit", 0).otherwise(F.col("payload_bytes")).cast("string")
+    fits = (
+        (kind != "")
+        & (field("WARC-Payload-Digest", "sha1:([A-Z2-7]{32})") == F.col("payload_digest"))
+        & (field("Content-Length", "([0-9]+)") == length)
+        & ((kind == "revisit") == text.contains("\r\nWARC-Refers-To: "))
+    )
+    wrong = F.raise_error(F.concat(F.lit("damaged header of a record with payload "), F.col("sha256"))).cast("string")
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    record = F.concat(F.col("header"), body, F.lit(b"\r\n\r\n"))
-    return spark.read.parquet(f"{folder}/records").join(payloads, "sha256").drop("sha256").withColumn("record", record)
+    found = records.join(payloads, "sha256").withColumn("record_type", F.when(fits, kind).otherwise(wrong))
+    found = found.withColumn("refers_to", F.when(kind == "revisit", refers_to).cast(records.schema["page_id"].dataType))
+    found = found.withColumn("record", F.concat(F.col("header"), body, F.lit(b"\r\n\r\n")))
+    return found.select("page_id", "record_type", "refers_to", "header", "payload", "payload_bytes", "payload_digest", "record")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assaykit.llm import exact_dedup, licences, mixing, near_dedup, packing, pseudonyms, quality_classifier, quality_rules, token_records, web_archive
@@ -139,6 +140,20 @@ def test_archive_restores_every_page(spark):
     assert bytes(found[5]["record"]).endswith(b"Content-Length: 9\r\n\r\nxxxxxxxxx\r\n\r\n")
 
 
+@pytest.mark.parametrize("right, wrong", [("WARC-Type: revisit", "WARC-Type: response"), ("sha1:", "sha1:A"), ("Content-Length: ", "Content-Length: 1")])
+def test_damaged_headers_are_refused(spark, right, wrong):
+    folder = scratch_path(spark, "archive-test")
+    pages = spark.createDataFrame([(1, "u", "<p>a</p>"), (2, "v", "<p>a</p>")], "page_id long, url string, html string")
+    web_archive.write_archive(pages, folder)
+    # Deliberately damaged for the test.
+    damaged = F.replace(F.col("header").cast("string"), F.lit(right), F.lit(wrong)).cast("binary")
+    spark.read.parquet(f"{folder}/records").withColumn("header", damaged).write.parquet(f"{folder}-damaged/records")
+    spark.read.parquet(f"{folder}/payloads").write.parquet(f"{folder}-damaged/payloads")
+    assert web_archive.read_archive(spark, folder).select("record_type").count() == 2
+    with pytest.raises(Exception, match="damaged header"):
+        web_archive.read_archive(spark, f"{folder}-damaged").select("page_id", "record_type").collect()
+
+
 def test_text_counts_match_a_plain_count():
     random_ = random.Random(1)
     for _ in range(200):
