@@ -13,8 +13,10 @@ chooses the two pivots whose lookups meet the fewest words. What is found is ver
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,48 +56,54 @@ def word_counts(documents: DataFrame, min_letters: int = 6, text_col: str = "tex
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pair_counts(words: DataFrame) -> dict[str, int]:
-    """How many places of all words have each pair of letters: at most 90 * 90 pairs."""
+def _pairs(words: DataFrame) -> dict[str, tuple[int, float]]:
+    """For each pair of letters that words have, at most 90 * 90, its rank from the rarest on and its share of all places."""
     places = F.sequence(F.lit(1), F.length("word") - 1)
     pairs = words.select(F.explode(F.transform(places, lambda at: F.substring("word", at, 2))).alias("pair"))
-    return {r["pair"]: r["count"] for r in pairs.groupBy("pair").count().collect()}
+    found = sorted((r["count"], r["pair"]) for r in pairs.groupBy("pair").count().collect())
+    total = sum(count for count, _ in found)
+    return {pair: (rank, count / total) for rank, (count, pair) in enumerate(found)}
 
 
-def prefix_and_pivots(word: str, counts: dict[str, int], total: int) -> tuple[int, list[int], tuple[int, int]]:
+def _outer(places: list[int], each: int) -> list[int]:
+    """The first and the last ``each`` places."""
+    return places if len(places) <= 2 * each else places[:each] + places[-each:]
+
+
+def prefix_and_pivots(word: str, pairs: dict[str, tuple[int, float]]) -> tuple[int, list[int], tuple[int, int]]:
     """The rank of the prefix's last pair, where the pairs of the prefix start, and where the two pivots start.
 
-    All pairs as frequent as the third rarest belong to the prefix, so that equal ones are never parted.
+    ``pairs`` gives the rank and share of each pair. Of a pair that the word repeats, pivots are among the first and last
+    two places. An edit adds or removes two at most, so four from either end are enough to be found by.
     """
     n = len(word) - 1
-    ranks = [counts[word[k : k + 2]] for k in range(n)]
-    last = sorted(ranks)[2]
-    prefix = [k for k in range(n) if ranks[k] <= last]
-    # The share of words that a lookup meets falls with each letter that has to agree.
-    before, after = [1.0] * (n + 1), [1.0] * (n + 1)
-    for k in range(n):
-        before[k + 1] = before[k] * ranks[k] / total
-        after[n - k - 1] = after[n - k] * ranks[n - k - 1] / total
-    best, first, waiting = (2.1, 0, 0), (2.0, 0), []
-    for k in prefix:
+    order, shares = zip(*(pairs[word[k : k + 2]] for k in range(n)))
+    last = sorted(order)[2]
+    places: dict[int, list[int]] = {}
+    for k, rank in enumerate(order):
+        if rank <= last:
+            places.setdefault(rank, []).append(k)
+    # The share of words that a lookup meets falls with each pair that has to agree.
+    before, after = list(accumulate(shares, mul, initial=1.0)), list(accumulate(reversed(shares), mul, initial=1.0))
+    best, first, waiting = (3.0, 0, 0), (2.0, 0), deque()
+    for k in sorted(k for found in places.values() for k in _outer(found, 2)):
         while waiting and waiting[0] <= k - 2:
-            at = waiting.pop(0)
+            at = waiting.popleft()
             first = min(first, (before[at + 1], at))
-        if first[0] < 2:
-            best = min(best, (first[0] + after[k], first[1], k))
+        best = min(best, (first[0] + after[n - k], first[1], k))
         waiting.append(k)
-    return last, prefix, best[1:]
+    return last, [k for found in places.values() for k in _outer(found, 4)], best[1:]
 
 
 def _lookups(words: DataFrame) -> DataFrame:
     """Keys under which each word is listed and those under which it looks for others (``asks``)."""
-    counts = _pair_counts(words)
-    total = max(sum(counts.values()), 1)
+    pairs = _pairs(words)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                last, prefix, (one, two) = prefix_and_pivots(word, counts, total)
+                last, prefix, (one, two) = prefix_and_pivots(word, pairs)
                 for k in prefix:
                     rows += [(word[: k + 2] + "-", False, word, n, last), ("-" + word[k:], False, word, n, last)]
                 rows += [(word[: one + 2] + "-", True, word, n, last), ("-" + word[two:], True, word, n, last)]
@@ -110,7 +118,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """From ``(word, n)`` with words of four letters or more, ``word`` and each ``near`` word, one edit away, with its ``near_n``."""
     lookups = saved(_lookups(words), "word-lookups")
     asking, listed = lookups.where("asks").alias("x"), lookups.where("NOT asks").alias("y")
-    possible = (F.col("x.last") <= F.col("y.last")) & (F.abs(F.length("x.word") - F.length("y.word")) <= 1)
+    possible = (F.col("x.word") != F.col("y.word")) & (F.col("x.last") <= F.col("y.last")) & (F.abs(F.length("x.word") - F.length("y.word")) <= 1)
     near = possible & (F.levenshtein("x.word", "y.word", 1) == 1)
     pairs = asking.join(listed, (F.col("x.key") == F.col("y.key")) & near)
     ways = [F.struct(F.col(f"{a}.word").alias("word"), F.col(f"{b}.word").alias("near"), F.col(f"{b}.n").alias("near_n")) for a, b in ("xy", "yx")]
