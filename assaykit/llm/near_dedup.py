@@ -8,8 +8,10 @@ and documents that links connect form a component.
    a similarity of 0.85, one pair in two million shares none.
 3. Each bucket links its members to two of them, not to each other. Links are checked on the signatures, then on the
    full sets, and give first components.
-4. Only members of a bucket that are still in different components, and whose sets may have enough in common, are
-   compared with each other. This finds the links that the two missed, without all pairs within a group of copies.
+4. Two members of a bucket that are linked with each other, but not both with its centre, differ from the centre in the
+   same way: at least half of what sets one apart from the centre, the other has too. So where a bucket still holds
+   several components, members are looked up by their differences from the centre, and only those that share one are
+   compared. Copies with edits of their own never meet, however many they are.
 """
 
 from __future__ import annotations
@@ -80,54 +82,79 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return sets.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
 
 
-def _first_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with two of its members: the one that shares buckets with the most others, and a random one.
+def _centres(buckets: DataFrame) -> DataFrame:
+    """Members of shared buckets with two of them: the one that shares buckets with the most others, and a random one.
 
     Copies of one text share more buckets with the original than with each other, so the first is close to most of them.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(buckets.join(sizes, "bucket"), "shared-buckets")
     company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
-    centres = [F.max(F.struct("company", -F.col("doc_id"), "doc_id"))["doc_id"], F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]]
-    found = shared.join(company, "doc_id").groupBy("bucket").agg(F.array_distinct(F.array(*centres)).alias("centres"))
-    pairs = shared.join(found, "bucket").select("doc_id", F.explode("centres").alias("centre"))
-    return pairs.where("doc_id != centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    centre = F.max(F.struct("company", -F.col("doc_id"), "doc_id"))["doc_id"].alias("centre")
+    other = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("other")
+    found = shared.join(company, "doc_id").groupBy("bucket").agg(centre, other)
+    return saved(shared.select("bucket", "doc_id").join(found, "bucket"), "bucket-centres")
 
 
-def _mixed_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their components, of buckets that hold more than one component."""
-    placed = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    return saved(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+def _ordered_pairs(pairs: DataFrame, one: str, two: str) -> DataFrame:
+    return pairs.where(F.col(one) != F.col(two)).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
-def _later_pairs(members: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs within a bucket that are in different components and may still be linked.
+def _mixed(members: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys several components share."""
+    mixed = members.groupBy(*keys).agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    return members.join(mixed.select(*keys), list(keys))
 
-    A shingle that no other member has can't be common to a pair. So a set has at most ``free`` shingles in common with
-    any other, which rules out most pairs, and most of those that edited a text too much, without comparing them.
+
+def _open_members(centred: DataFrame, components: DataFrame) -> DataFrame:
+    """``centre``, ``doc_id`` and ``component`` of the members of buckets that hold more than one component."""
+    placed = centred.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.select("bucket", "centre", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    return saved(_mixed(placed, "bucket").select("centre", "doc_id", "component").distinct(), "open-members")
+
+
+def _differences(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The shingles that only one of a member and its centre has, with the member's size and its number of differences.
+
+    Sets x and y are linked if their differences are at most (100 - percent) / (100 + percent) of their sizes together. If
+    x isn't linked with the centre c (``far``), it follows that x and y differ from c in more than half of what y does, give
+    or take the sizes. Then any choice of the other differences of y, and one more, holds one of x: these are ``sought``.
     """
+    most, whole = 100 - percent, 100 + percent
+    types = {"centre": pa.int64(), "shingle": pa.int64(), "doc_id": pa.int64(), "component": pa.int64(), "size": pa.int64(), "apart": pa.int64(), "far": pa.bool_(), "sought": pa.bool_()}
 
-    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
-                found = np.frombuffer(shingles.as_py(), "<i8")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found)], names=["doc_id", "shingle"])
-
-    single = full.mapInArrow(one_by_one, "doc_id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-    own = single.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-    free = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    facts = sets.select("doc_id", "n_shingles").join(full.select("doc_id"), "doc_id").join(own, "doc_id", "left")
-    members = members.join(facts.select("doc_id", "n_shingles", free.alias("free")), "doc_id")
-    least = members.groupBy("bucket").agg(F.min("n_shingles").alias("least"))
-    union = F.col("n_shingles") - F.col("free") + F.greatest("least", "free")
-    members = saved(members.join(least, "bucket").where(100 * F.col("free") >= percent * union).drop("least"), "open-members")
-    x, y = members.alias("x"), members.alias("y")
-    common = F.least("x.free", "y.free")
-    possible = 100 * common >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles") - common)
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component")) & possible)
-    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+            for doc_id, centre, component, a, b in zip(*(batch[c].to_pylist() for c in ("a", "b", "component", "a_shingles", "b_shingles"))):
+                x, c = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
+                at = np.minimum(np.searchsorted(c, x), len(c) - 1)
+                common = c[at] == x
+                missing = np.ones(len(c), bool)
+                missing[at[common]] = False
+                # What a member has added is rarer among the others than what it left out, so it is sought first.
+                apart = np.concatenate([x[~common], c[missing]]).view("<i8")
+                n = len(apart)
+                far = whole * n > most * (len(x) + len(c))
+                shared = (whole * n + most * (len(c) - len(x))) // (2 * whole) + 1
+                sought = np.arange(n) <= n - shared
+                kept = apart if far else apart[sought]
+                facts = [np.full(len(kept), value) for value in (doc_id, component, len(x), n)]
+                columns = [np.full(len(kept), centre), kept, *facts, np.full(len(kept), far), sought[: len(kept)]]
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types.values())], names=list(types))
+
+    pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"), "component")
+    schema = "centre long, shingle long, doc_id long, component long, size long, apart long, far boolean, sought boolean"
+    return _with_both(pairs, full).mapInArrow(compare, schema)
+
+
+def _later_pairs(members: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs of different components around a centre that may be linked."""
+    apart = saved(_mixed(saved(_differences(members, full, percent), "differences"), "centre", "shingle"), "shared-differences")
+    x, y = apart.where("far").alias("x"), apart.where("sought").alias("y")
+    same = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))
+    near = (100 + percent) * F.abs(F.col("x.apart") - F.col("y.apart")) <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    pairs = x.join(y, same & near & (F.col("x.component") != F.col("y.component")))
+    return _ordered_pairs(pairs.select(F.col("x.doc_id").alias("one"), F.col("y.doc_id").alias("two")), "one", "two")
 
 
 def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -196,13 +223,14 @@ def near_copies(documents: DataFrame, words_each: int = 5, percent: int = 80, id
     firsts = saved(usable.groupBy("set_key").agg(F.min("doc_id").alias("first")), "distinct-sets")
     sets = usable.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = saved(sets.drop("set_key"), "sets")
-    buckets = _buckets(sets)
-    likely = _likely(_first_pairs(buckets), sets, percent)
+    centred = _centres(_buckets(sets))
+    first = centred.select("doc_id", F.explode(F.array("centre", "other")).alias("centre"))
+    likely = _likely(_ordered_pairs(first, "doc_id", "centre"), sets, percent)
     full = _full_sets(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), words_each)
     links = _similar(likely, full, percent)
-    members = _mixed_buckets(buckets, connected_components(links))
-    full = _full_sets(texts, members.select("doc_id"), words_each)
-    later = _similar(_likely(_later_pairs(members, sets, full, percent), sets, percent), full, percent)
+    members = _open_members(centred, connected_components(links))
+    full = _full_sets(texts, members.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), words_each)
+    later = _similar(_likely(_later_pairs(members, full, percent), sets, percent), full, percent)
     components = connected_components(links.union(later)).withColumnRenamed("node", "first")
     placed = sketches.select("doc_id", "n_shingles", "set_key").join(firsts, "set_key", "left").join(components, "first", "left")
     component = F.coalesce("component", "first", "doc_id")
