@@ -136,17 +136,17 @@ def quality_verdicts(documents: DataFrame, threshold: float = 0.5, id_col: str =
 def keep_good(documents: DataFrame, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The rows of ``documents`` whose text ``quality_verdicts`` keeps, with all their columns.
 
-    Texts are counted again where they lie instead of being shuffled to their verdicts.
+    Texts are counted again where they lie instead of being shuffled to their verdicts. Only texts go through Python, and
+    only a verdict comes back; a null text counts as empty.
     """
     good = fit_quality(document_stats(documents.withColumn("__id", F.lit(None)), "__id", text_col))
-    place = documents.columns.index(text_col)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stats = np.array([text_stats(t.as_py() or "") for t in batch.column(place)], np.int64).reshape(-1, len(STATS))
-            yield batch.filter(pa.array(_judge(stats, good, threshold)[2]))
+    @F.arrow_udf("boolean")
+    def is_good(texts: pa.Array) -> pa.Array:
+        stats = np.array([text_stats(t.as_py()) for t in texts], np.int64).reshape(-1, len(STATS))
+        return pa.array(_judge(stats, good, threshold)[2])
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(is_good(F.coalesce(documents[text_col].cast("string"), F.lit(""))))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
