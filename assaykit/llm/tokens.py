@@ -25,7 +25,7 @@ def default_tokenizer() -> str:
 class _Memo(dict):
     """Ids by word. Running text repeats its words, so most are encoded once; the size is bounded."""
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int = 1_000_000, max_chars: int = 64):
+    def __init__(self, tokenizer: Tokenizer, max_words: int = 400_000, max_chars: int = 64):
         super().__init__()
         self._tokenizer, self._max_words, self._max_chars = tokenizer, max_words, max_chars
 

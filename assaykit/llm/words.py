@@ -15,7 +15,7 @@ class _Hashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxh3_64_intdigest(word)
-        if len(self) < 500_000 and len(word) <= 64:
+        if len(self) < 200_000 and len(word) <= 64:
             self[word] = value
         return value
 
