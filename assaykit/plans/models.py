@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.operators import cleaning, linear, neighbors, svr, trees
+from assaykit.operators.extra_trees import extra_trees_scores
 from assaykit.operators.splits import modulo_test_rows
 from assaykit.plans.selection import materialize
 from assaykit.sources.tables import KEY, read_compounds
@@ -120,8 +121,7 @@ def gradient_boosting_classification(spark: SparkSession, data_dir: str) -> Data
 def extra_trees_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 extremely randomised trees, no bootstrap, no depth limit, sqrt(d) features per node; held-out scores."""
     train, test = _split(spark, data_dir)
-    model = trees.fit_extra_trees(train, DESCRIPTORS, "label", n_trees=100)
-    scored = model.predict_proba(test)
+    scored = extra_trees_scores(train, test, DESCRIPTORS, "label", KEY)
     return scored.select(KEY, "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("predicted"))
 
 
