@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaykit.functions.columns import col
+from assaykit.functions.columns import balanced_sum, col
 from assaykit.functions.quantiles import approx_column_quantiles, column_quantiles
 from assaykit.operators.features import base_features, log1p_or_null
+from assaykit.session import checkpoint_dir
 from assaykit.sources.tables import KEY, TARGETS, numeric_table
 
 # Upper bounds of the standard cleaning: an IC50 of 1001 mM or more is an inactive compound, and a selectivity
@@ -24,6 +25,8 @@ STRICT_BOUNDS = {"IC50": 400.0, "CC50": 1500.0, "SI": 60.0}
 # Bounds used by the exploratory profile after its quantile trim.
 PROFILE_BOUNDS = {"IC50": 1000.0, "SI": 1000.0}
 PROFILE_TRIM_QUANTILE = 0.99
+# Columns whose square root is a feature: a negative value leaves a gap there.
+ROOT_COLUMNS = ("MolWt", "LabuteASA", "TPSA", "NumRotatableBonds")
 LABELS = ("ic50_above_median", "cc50_above_median", "si_above_median", "si_above_8")
 # Selectivity threshold of the fixed-threshold classification task.
 SI_THRESHOLD = 8.0
@@ -146,3 +149,46 @@ def class_balance(labelled: DataFrame, labels: Sequence[str] = LABELS) -> DataFr
         grid.join(counts, ["label", "class"], "left")
         .select("label", "class", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
     )
+
+
+def _rule_counts(rows: DataFrame, rules: dict[str, Column]) -> list[tuple[str, int, int]]:
+    """Each rule with the rows that it meets and those that it leaves, when the rules apply one after the other."""
+    passed, kept = F.lit(True), []
+    for rule in rules.values():
+        passed = passed & F.coalesce(rule, F.lit(False))
+        kept.append(F.count_if(passed))
+    left = rows.agg(F.count("*"), *kept).first()
+    return [(rule, left[k], left[k + 1]) for k, rule in enumerate(rules)]
+
+
+def cleaning_report(df: DataFrame) -> DataFrame:
+    """How many rows each rule of the standard, strict and profile cleaning removes, in the order of the rules.
+
+    Only the few columns that the rules need are kept from the wide table; a gap anywhere in it makes a row incomplete.
+    """
+    table = numeric_table(df)
+    whole = balanced_sum([col(c).cast("double") for c in table.columns]).isNotNull()
+    rooted = F.least(*[col(c).cast("double") for c in ROOT_COLUMNS]) >= 0
+    ratio = F.try_divide(col("CC50"), col("IC50"))
+    checkpoint_dir(df.sparkSession)
+    rows = table.select(*TARGETS, ratio.alias("ratio"), whole.alias("whole"), (whole & rooted).alias("complete")).checkpoint(eager=True)
+
+    def bounded(bounds: dict[str, float]) -> dict[str, Column]:
+        return {f"{name} < {bound:.0f}": F.col("ratio" if name == "SI" else name) < bound for name, bound in bounds.items()}
+
+    trims, trimmed = {"complete": F.col("whole")}, rows.where("whole")
+    for name in TARGETS:
+        bound = column_quantiles(trimmed, [name], [PROFILE_TRIM_QUANTILE])[name][0]
+        trims[f"{name} <= q99"] = F.col(name) <= F.lit(bound).cast("double")
+        trimmed = trimmed.where(trims[f"{name} <= q99"])
+    cleanings = {
+        "standard": {"complete": F.col("complete"), **bounded(STANDARD_BOUNDS)},
+        "strict": {"complete": F.col("complete"), **bounded(STRICT_BOUNDS)},
+        "profile": {**trims, **bounded(PROFILE_BOUNDS)},
+    }
+    report = [
+        (cleaning, step, rule, before, before - left, left)
+        for cleaning, rules in cleanings.items()
+        for step, (rule, before, left) in enumerate(_rule_counts(rows, rules), 1)
+    ]
+    return df.sparkSession.createDataFrame(report, "cleaning string, step int, rule string, rows_in long, removed long, rows_left long")
