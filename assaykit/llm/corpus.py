@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +29,10 @@ def ids_and_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
     """The two columns an operator works on, as ``doc_id`` and ``text``; a null text becomes empty."""
     text = F.coalesce(documents[text_col].cast("string"), F.lit(""))
     return documents.select(documents[id_col].cast("long").alias("doc_id"), text.alias("text"))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task derives from a batch of long texts stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

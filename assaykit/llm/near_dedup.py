@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from assaykit.llm.components import connected_components
-from assaykit.llm.corpus import ids_and_texts, read_table, saved
+from assaykit.llm.corpus import ids_and_texts, in_slices, read_table, saved
 from assaykit.llm.words import run_hashes, word_hashes
 
 BANDS, ROWS = 25, 5
@@ -66,7 +66,7 @@ def signature(shingles: np.ndarray, functions: tuple[np.ndarray, np.ndarray]) ->
 def _sketches(texts: DataFrame, words_each: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         functions = _hash_functions()
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [shingle_set(t.as_py(), words_each) for t in batch["text"]]
             sizes = pa.array([len(s) for s in sets], pa.int64())
             keys = pa.array([xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
@@ -124,7 +124,7 @@ def _differences(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
     types = {"centre": pa.int64(), "shingle": pa.int64(), "doc_id": pa.int64(), "component": pa.int64(), "size": pa.int64(), "apart": pa.int64(), "far": pa.bool_(), "sought": pa.bool_()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, centre, component, a, b in zip(*(batch[c].to_pylist() for c in ("a", "b", "component", "a_shingles", "b_shingles"))):
                 x, c = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
                 at = np.minimum(np.searchsorted(c, x), len(c) - 1)
@@ -167,7 +167,7 @@ def _with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _where(pairs: DataFrame, column: str, test: Callable[[bytes, bytes], bool]) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             passed = [test(a.as_py(), b.as_py()) for a, b in zip(batch[f"a_{column}"], batch[f"b_{column}"])]
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
@@ -191,7 +191,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, words_each: int) -> DataFram
     """The shingle sets of the documents that ``wanted`` lists."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(t.as_py(), words_each).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], names=["doc_id", "shingles"])
 
