@@ -32,6 +32,8 @@ BANDS, ROWS = 25, 5
 _BLOCK = 8192
 #: Standard deviations by which a signature may fall short of the threshold before the full sets are compared.
 _SLACK = 5
+#: Columns of 64 bits that tell, for each of as many parts of the hash range, whether a member has an odd number of differences.
+_ODD = [f"odd{k}" for k in range(8)]
 
 
 def shingle_set(text: str, words_each: int) -> np.ndarray:
@@ -119,9 +121,11 @@ def _differences(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
     Sets x and y are linked if their differences are at most (100 - percent) / (100 + percent) of their sizes together. If
     x isn't linked with the centre c (``far``), it follows that x and y differ from c in more than half of what y does, give
     or take the sizes. Then any choice of the other differences of y, and one more, holds one of x: these are ``sought``.
+
+    Two members differ from each other in at least as many shingles as they have unequal bits in the columns ``_ODD``.
     """
     most, whole = 100 - percent, 100 + percent
-    types = {"centre": pa.int64(), "shingle": pa.int64(), "doc_id": pa.int64(), "component": pa.int64(), "size": pa.int64(), "apart": pa.int64(), "far": pa.bool_(), "sought": pa.bool_()}
+    types = {"centre": pa.int64(), "shingle": pa.int64(), "doc_id": pa.int64(), "component": pa.int64(), "size": pa.int64(), "apart": pa.int64(), "far": pa.bool_(), "sought": pa.bool_()} | dict.fromkeys(_ODD, pa.int64())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -138,12 +142,13 @@ def _differences(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
                 shared = (whole * n + most * (len(c) - len(x))) // (2 * whole) + 1
                 sought = np.arange(n) <= n - shared
                 kept = apart if far else apart[sought]
-                facts = [np.full(len(kept), value) for value in (doc_id, component, len(x), n)]
-                columns = [np.full(len(kept), centre), kept, *facts, np.full(len(kept), far), sought[: len(kept)]]
+                odd = np.bincount(apart & 511, minlength=512) & 1
+                facts, bits = ([np.full(len(kept), v) for v in values] for values in ((doc_id, component, len(x), n), np.packbits(odd).view("<i8")))
+                columns = [np.full(len(kept), centre), kept, *facts, np.full(len(kept), far), sought[: len(kept)], *bits]
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types.values())], names=list(types))
 
     pairs = members.where("doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"), "component")
-    schema = "centre long, shingle long, doc_id long, component long, size long, apart long, far boolean, sought boolean"
+    schema = "centre long, shingle long, doc_id long, component long, size long, apart long, far boolean, sought boolean, " + ", ".join(f"{c} long" for c in _ODD)
     return _with_both(pairs, full).mapInArrow(compare, schema)
 
 
@@ -152,7 +157,9 @@ def _later_pairs(members: DataFrame, full: DataFrame, percent: int) -> DataFrame
     apart = saved(_mixed(saved(_differences(members, full, percent), "differences"), "centre", "shingle"), "shared-differences")
     x, y = apart.where("far").alias("x"), apart.where("sought").alias("y")
     same = (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle"))
-    near = (100 + percent) * F.abs(F.col("x.apart") - F.col("y.apart")) <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
+    unequal = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _ODD)
+    least = F.greatest(F.abs(F.col("x.apart") - F.col("y.apart")), unequal)
+    near = (100 + percent) * least <= (100 - percent) * (F.col("x.size") + F.col("y.size"))
     pairs = x.join(y, same & near & (F.col("x.component") != F.col("y.component")))
     return _ordered_pairs(pairs.select(F.col("x.doc_id").alias("one"), F.col("y.doc_id").alias("two")), "one", "two")
 
