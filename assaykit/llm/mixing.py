@@ -2,20 +2,26 @@
 
 Sizes are words. Each source's share of all words follows its weight, but no source is repeated more than
 ``max_repeats`` times; what it can't take goes to the others by weight. A document is emitted floor(rate) times, and
-once more with a probability of the rate's fraction, decided by a hash of its id, so that reruns agree.
+once more if a number drawn from a hash of its id lies below a bound, so that reruns agree. In a large source the bound
+is the rate's fraction. Where a few long documents make up a source, chance would miss the target by far, so each
+source gets the one of several draws, and the bound, whose documents have most nearly the words that are wanted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assaykit.llm.corpus import SPACES, read_table
+from assaykit.llm.corpus import SPACES, read_table, saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
 _MAX_BROADCAST_SOURCES = 100_000
+#: Steps between 0 and 1 at which the bound of a source's draws may lie.
+_STEPS = 4096
+#: Draws of which each source uses one.
+_DRAWS = 8
 
 
 def source_rates(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -41,6 +47,26 @@ def source_rates(sizes: DataFrame, weights: Sequence[float], max_repeats: float)
     return reached.select("source", "source_size", target.alias("target")).withColumn("rate", F.coalesce(rate, F.lit(0.0)))
 
 
+def _draw(seed: int, nth: Column, key: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), nth, key), F.lit(1 << 53)) / float(1 << 53)
+
+
+def draw_bounds(drawn: DataFrame, rates: DataFrame) -> DataFrame:
+    """``rates`` with the ``draw`` that each source uses and its ``bound``.
+
+    ``drawn`` has the words ``size`` of each source at each ``step`` of each ``draw``. The words below the bound come as
+    near as any step of any draw to the fraction of the source's rate.
+    """
+    upto = Window.partitionBy("source", "draw").orderBy("step")
+    extra = (F.col("rate") - F.floor("rate")) * F.col("source_size")
+    steps = drawn.withColumn("upto", F.sum("size").over(upto)).withColumnRenamed("source", "of")
+    steps = steps.join(rates, F.col("of").eqNullSafe(F.col("source")))
+    miss = F.abs(F.col("upto") - extra)
+    nearest = steps.groupBy(*rates.columns).agg(F.min(F.struct(miss.alias("miss"), "draw", "step")).alias("nearest"))
+    bound = F.when(F.col("nearest.miss") < extra, (F.col("nearest.step") + 1) / _STEPS).otherwise(0.0)
+    return nearest.select(*rates.columns, "nearest.draw", bound.alias("bound"))
+
+
 def with_copies(
     documents: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -56,13 +82,16 @@ def with_copies(
     without words has target 0 and no copies.
     """
     size = F.regexp_count(F.coalesce(documents[text_col], F.lit("")), F.lit(f"[^{SPACES}]+")).cast("long")
-    rates = source_rates(documents.select(documents[source_col].alias("source"), size.alias("size")), weights, max_repeats)
-    rates = rates.select([F.col(c).alias(f"__{c}") for c in rates.columns])
+    key = F.coalesce(documents[id_col].cast("string"), F.lit(""))
+    sizes = documents.select(documents[source_col].alias("source"), key.alias("key"), size.alias("size"))
+    draws = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(_DRAWS - 1))).alias("draw"))
+    step = F.floor(_draw(seed, F.col("draw"), F.col("key")) * _STEPS).alias("step")
+    drawn = saved(draws.groupBy("source", "draw", step).agg(F.sum("size").alias("size")), "source-draws")
+    rates = draw_bounds(drawn, source_rates(drawn.where("draw = 0"), weights, max_repeats))
+    rates = saved(rates.select([F.col(c).alias(f"__{c}") for c in rates.columns]), "source-rates")
     if rates.count() <= _MAX_BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    key = F.coalesce(documents[id_col].cast("string"), F.lit(""))
-    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)) / float(1 << 53)
-    copies = F.floor("__rate") + F.when(draw < F.col("__rate") - F.floor("__rate"), 1).otherwise(0)
+    copies = F.floor("__rate") + F.when(_draw(seed, F.col("__draw"), key) < F.col("__bound"), 1).otherwise(0)
     mix = F.struct(size.alias("size"), F.col("__source_size").alias("source_size"), F.col("__target").alias("target"), copies.cast("long").alias("copies"))
     joined = documents.join(rates, documents[source_col].eqNullSafe(F.col("__source")))
     return joined.select(*[documents[c] for c in documents.columns], mix.alias("__mix"))

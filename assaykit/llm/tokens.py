@@ -37,11 +37,10 @@ class _Memo(dict):
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE file; the strings of special tokens are ordinary text."""
+    """Encodes texts with a byte-level BPE file; as in a plain call, a special token's string in a text gives its id."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         self.vocabulary_size = tokenizer.get_vocab_size()
         self._memo = _Memo(tokenizer)
 

@@ -24,7 +24,6 @@ LICENCE_FOLDER = "/usr/share/common-licenses"
 
 def plain_ids(text, end_id):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return array("I", [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id])
 
 
@@ -293,3 +292,14 @@ def test_mix_reaches_targets(spark, odd, empty):
         taken[r["source"]] += r["copies"] * r["size"]
     assert all(taken[s] == pytest.approx(t, rel=0.1) for s, t in targets.items())
     assert mixing.mix_sources(odd).columns == odd.columns and mixing.mix_sources(empty).count() == 0
+
+
+def test_mix_of_few_documents_comes_near_its_targets(spark):
+    """Sources of a dozen documents of very different lengths miss by less than half of their longest document."""
+    rows = [(k, "w " * (10 + k * k % 97), f"s{k % 9}") for k in range(108)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.with_copies(documents).select("source", "__mix.*").toPandas()
+    for _, source in mixed.groupby("source"):
+        taken = (source["copies"] * source["size"]).sum()
+        assert abs(taken - source["target"].iloc[0]) <= source["size"].max() / 2 + 1
+        assert (source["copies"] <= 3).all()
