@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaykit.operators import cleaning, linear, neighbors, svr, trees
+from assaykit.operators.boosting import BoostedTrees, boosted_scores, feature_array, fit_boosted_trees
 from assaykit.operators.extra_trees import extra_trees_scores
 from assaykit.operators.splits import modulo_test_rows
 from assaykit.plans.selection import materialize
@@ -72,6 +73,12 @@ def _mllib_scores(model, train: DataFrame, test: DataFrame, label: str) -> DataF
     return fitted, fitted.transform(trees.assemble(test, DESCRIPTORS))
 
 
+def _boosted(train: DataFrame, test: DataFrame, label: str, **options) -> DataFrame:
+    x = feature_array(DESCRIPTORS).alias("x")
+    [model] = fit_boosted_trees(train.select(label, x), [BoostedTrees(**options)], label)
+    return boosted_scores(test.select(KEY, x), model)
+
+
 def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 bootstrapped regression trees of depth ≤ 10, all features per split, seed 42; held-out predictions."""
     train, test = _split(spark, data_dir)
@@ -80,10 +87,9 @@ def random_forest_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_boosting_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Squared-error boosting, 100 trees of depth 3, learning rate 0.1, seed 42; held-out predictions."""
+    """Squared-error boosting from the mean, 100 trees of depth 3, learning rate 0.1; held-out predictions."""
     train, test = _split(spark, data_dir)
-    _, scored = _mllib_scores(trees.gradient_boosting_regressor(100, 0.1, 3), train, test, "y")
-    return scored.select(KEY, "prediction")
+    return _boosted(train, test, "y").select(KEY, "prediction")
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +118,10 @@ def random_forest_classification(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def gradient_boosting_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-loss boosting, 100 trees of depth 3, learning rate 0.1, seed 42; held-out scores."""
+    """Log-loss boosting from the log-odds, 100 trees of depth 3, learning rate 0.1; held-out scores."""
     train, test = _split(spark, data_dir)
-    _, scored = _mllib_scores(trees.gradient_boosting_classifier(100, 0.1, 3), train, test, "label")
-    return _classified(scored)
+    scored = _boosted(train, test, "label", log_loss=True)
+    return scored.select(KEY, F.col("prediction").alias("probability"), F.when(F.col("prediction") > 0.5, 1).otherwise(0).alias("predicted"))
 
 
 def extra_trees_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from assaykit.operators import boosting
 from assaykit.operators.boosting import BoostedTrees, boosted_scores, feature_array, fit_boosted_trees
+from assaykit.plans import models as jobs
 
 
 def table(spark, n=600):
@@ -41,7 +42,9 @@ def plain_boosting(x, y, n_trees, rate, depth, log_loss=False):
     return 1 / (1 + np.exp(-score)) if log_loss else score
 
 
-def test_models_that_grow_together_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("driver_bytes", [0, 1 << 30])
+def test_models_that_grow_together_equal_brute_force(spark, monkeypatch, driver_bytes):
+    monkeypatch.setattr(boosting, "_DRIVER_BYTES", driver_bytes)
     monkeypatch.setattr(boosting, "_PENDING_TREES", 2)
     monkeypatch.setattr(boosting, "_MERGED_AT_ONCE", 1)
     rows, x, y = table(spark)
@@ -70,3 +73,16 @@ def test_gaps_constant_labels_and_empty_tables(spark):
     assert found == {k: 2.0 if k > 5 else None for k in range(30)}
     [model] = fit_boosted_trees(rows.limit(0), [BoostedTrees(n_trees=3)])
     assert {r["prediction"] for r in boosted_scores(rows, model).collect()} == {None}
+
+
+def test_jobs_beat_the_mean_and_the_larger_class(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = {r["row_id"]: r for r in jobs.model_rows(spark, folder).collect()}
+    train = [r for k, r in rows.items() if k % 10 >= 3]
+    found = jobs.gradient_boosting_regression(spark, folder).collect()
+    y = np.array([rows[r["row_id"]]["y"] for r in found])
+    assert np.mean((y - [r["prediction"] for r in found]) ** 2) < np.mean((y - np.mean([r["y"] for r in train])) ** 2)
+    found = jobs.gradient_boosting_classification(spark, folder).collect()
+    larger = np.mean([r["label"] for r in train]) > 0.5
+    labels = np.array([rows[r["row_id"]]["label"] for r in found])
+    assert np.mean([r["predicted"] for r in found] == labels) > np.mean(labels == larger)
