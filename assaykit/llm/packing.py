@@ -1,17 +1,23 @@
 """Pack documents into training sequences with their lexical neighbours.
 
-Each task packs its documents shard by shard. A shard is an inverted BM25 index over the token ids of its documents.
-A seed document asks the index, with all terms of its whole text, for its nearest unused neighbours, which fill the
+Related documents may lie anywhere in the corpus, so they are brought together first. Document frequencies of all token
+ids are counted over the whole corpus; there are no more of them than the vocabulary has entries. Each document then gets
+a few weighted minima over its ids, in which rare ids count most: two documents agree on one with a probability equal to
+the share of weight they have in common. Sorted by these minima, the corpus falls into shards of related documents,
+however its files were cut.
+
+A shard is an inverted BM25 index over the token ids of its documents. A seed document asks the index, with all terms of its whole text, for its nearest unused neighbours, which fill the
 window one after the other; the last is cut where the window ends, and its rest seeds the next. So every window but a
 shard's last is full. What is left at the end goes into sequences whose lengths are powers of two, which need no padding
 either.
 
-Nothing is shuffled, and a task that runs again packs alike.
+Rows have one order, so a task that runs again packs alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +25,52 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaykit.llm.corpus import ids_and_texts, read_table
+from assaykit.llm.corpus import ids_and_texts, in_slices, read_table, saved
 from assaykit.llm.tokens import default_tokenizer, encoder
 
 _K1, _B = 1.2, 0.75
+#: Weighted minima by which documents are sorted.
+_MINIMA = 4
+
+
+@dataclass(frozen=True)
+class TermStatistics:
+    """Documents of a corpus, the ids in them, and for each token id the number of documents that have it."""
+
+    documents: int
+    ids: int
+    spread: np.ndarray
+
+    @property
+    def weights(self) -> np.ndarray:
+        return np.log1p((self.documents - self.spread + 0.5) / (self.spread + 0.5))
+
+    def draws(self) -> np.ndarray:
+        """Random numbers by token id, smaller for rare ids, whose minima sort documents; those of one document don't count."""
+        random = np.random.default_rng(0).exponential(size=(_MINIMA, len(self.spread)))
+        return np.where(self.spread > 1, random / self.weights, np.inf)
 
 
 class NeighbourIndex:
-    """BM25 over documents given as arrays of token ids; forgets documents once they are used."""
+    """BM25 over documents given as arrays of token ids; forgets documents once they are used.
 
-    def __init__(self, documents: list[np.ndarray]):
+    Terms weigh as in the corpus that ``statistics`` describes, or as in ``documents`` without them.
+    """
+
+    def __init__(self, documents: list[np.ndarray], statistics: TermStatistics | None = None):
         found = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in found])
         terms = np.concatenate([t for t, _ in found])
         owner, counts = np.repeat(np.arange(len(documents)), sizes), np.concatenate([c for _, c in found])
         lengths = np.array([len(ids) for ids in documents], float)
-        _, term, spread = np.unique(terms, return_inverse=True, return_counts=True)
-        idf = np.log1p((len(documents) - spread + 0.5) / (spread + 0.5))[term]
-        norm = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1))
-        weight = idf * counts * (_K1 + 1) / (counts + norm[owner])
+        known, term, spread = np.unique(terms, return_inverse=True, return_counts=True)
+        if statistics is None:
+            idf = TermStatistics(len(documents), int(lengths.sum()), spread).weights
+            mean = lengths.mean()
+        else:
+            idf, mean = statistics.weights[known], statistics.ids / statistics.documents
+        norm = _K1 * (1 - _B + _B * lengths / max(mean, 1))
+        weight = idf[term] * counts * (_K1 + 1) / (counts + norm[owner])
         order = np.argsort(term, kind="stable")
         self._owner, self._weight = owner[order], weight[order]
         self._ends = np.cumsum(spread)
@@ -61,7 +94,7 @@ class NeighbourIndex:
             scores[best] = -1
 
 
-def pack(documents: list[bytes], window: int) -> Iterator[list[tuple[int, int, int]]]:
+def pack(documents: list[bytes], window: int, statistics: TermStatistics | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of ``(document, start, length)`` that hold each id of ``documents`` (uint32 bytes) once."""
     sizes = [len(ids) // 4 for ids in documents]
     starts = [0] * len(documents)
@@ -73,7 +106,7 @@ def pack(documents: list[bytes], window: int) -> Iterator[list[tuple[int, int, i
     if not short:
         return
     # What is left of a long text is related to the same documents as the whole.
-    index = NeighbourIndex([np.frombuffer(documents[k], "<u4") for k in short])
+    index = NeighbourIndex([np.frombuffer(documents[k], "<u4") for k in short], statistics)
     sequence, room, near = [], window, iter([0])
     for _ in short:
         found = next(near)
@@ -112,6 +145,64 @@ def _powers_of_two(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[
         yield part
 
 
+def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id``, ``ids`` (uint32 bytes, with ``end_id``) and the position ``row`` of each text, written down."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
+        row = TaskContext.get().partitionId() << 33
+        for batch in in_slices(batches):
+            ids = pa.array([ids_of(text.as_py()) + end for text in batch["text"]], pa.binary())
+            rows = pa.array(range(row, row + len(ids)), pa.int64())
+            row += len(ids)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, rows], names=["doc_id", "ids", "row"])
+
+    return saved(texts.mapInArrow(encode, "doc_id long, ids binary, row long"), "token-ids")
+
+
+def term_statistics(encoded: DataFrame) -> TermStatistics:
+    """Count in how many documents each token id occurs. One number per id of the vocabulary reaches Spark's driver."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Terms -1 and -2 stand for the number of documents and of their ids.
+        spread, documents, total = np.zeros(0, np.int64), 0, 0
+        for batch in in_slices(batches):
+            found = [np.frombuffer(ids.as_buffer(), "<u4") for ids in batch["ids"]]
+            documents, total = documents + len(found), total + sum(map(len, found))
+            more = np.bincount(np.concatenate([np.unique(ids) for ids in found]))
+            spread, more = (spread, more) if len(spread) >= len(more) else (more, spread)
+            spread[: len(more)] += more
+        terms = np.flatnonzero(spread)
+        names = np.concatenate([[-2, -1], terms]).astype(np.int64)
+        numbers = np.concatenate([[total, documents], spread[terms]]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(numbers)], names=["term", "n"])
+
+    counted = encoded.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    numbers = {r["term"]: r["n"] for r in counted.collect()}
+    total, documents = numbers.pop(-2, 0), numbers.pop(-1, 0)
+    spread = np.zeros(max(numbers, default=-1) + 1, np.int64)
+    spread[list(numbers)] = list(numbers.values())
+    return TermStatistics(documents, total, spread)
+
+
+def _related_together(encoded: DataFrame, statistics: TermStatistics) -> DataFrame:
+    """``encoded`` sorted by weighted minima. ``row`` ends the order, so copies of one text can fill many partitions."""
+    keys = [f"minimum{k}" for k in range(_MINIMA)]
+
+    def add_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draws = statistics.draws()
+        for batch in in_slices(batches):
+            found = batch["ids"].to_pylist()
+            ends = np.cumsum([len(ids) // 4 for ids in found])
+            ids, starts = np.frombuffer(b"".join(found), "<u4"), np.concatenate([[0], ends[:-1]])
+            minima = [np.minimum.reduceat(draw[ids], starts) for draw in draws]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, minima)], names=[*batch.schema.names, *keys])
+
+    schema = "doc_id long, ids binary, row long, " + ", ".join(f"{k} double" for k in keys)
+    routed = encoded.mapInArrow(add_minima, schema)
+    return routed.repartitionByRange(*keys, "row").sortWithinPartitions(*keys, "row").select("doc_id", "ids")
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer: str,
@@ -130,13 +221,15 @@ def pack_documents(
     any length is packed; a shard ends with the first one that takes it to either limit.
     """
 
+    encoded = _encoded(ids_and_texts(documents, id_col, text_col), tokenizer, end_id)
+    statistics = term_statistics(encoded)
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
         ids, tokens, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 ids.append(doc_id)
-                tokens.append(encode(text.as_py()) + end)
+                tokens.append(found.as_py())
                 size += len(tokens[-1]) // 4
                 if len(ids) >= shard_documents or size >= shard_tokens:
                     yield ids, tokens
@@ -149,7 +242,7 @@ def pack_documents(
         types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         for ids, tokens in shards(batches):
             rows = []
-            for sequence in pack(tokens, window):
+            for sequence in pack(tokens, window, statistics):
                 offset = 0
                 for k, start, length in sequence:
                     piece = tokens[k][4 * start : 4 * (start + length)]
@@ -160,7 +253,7 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return ids_and_texts(documents, id_col, text_col).mapInArrow(packed, schema)
+    return _related_together(encoded, statistics).mapInArrow(packed, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,6 +181,29 @@ def test_quality_rules_keep_clean_text(spark, odd, empty):
     assert quality_rules.quality_verdicts(empty).count() == 0
 
 
+@pytest.mark.parametrize("files", [1, 12])
+def test_packing_finds_related_documents_in_any_file(spark, tmp_path, files):
+    # Made-up texts: 40 subjects with ten words of random letters each, and the texts of a subject spread over all files.
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 8)) for _ in range(400)]
+    texts = [(k, " ".join(words[k % 40 * 10 + w] if w < 10 else "the of and" for w in rng.integers(0, 14, 30))) for k in range(800)]
+    path = str(tmp_path / "texts")
+    spark.createDataFrame(texts, "doc_id long, text string").repartition(files, "doc_id").write.parquet(path)
+    pieces = packing.pack_documents(spark.read.parquet(path), default_tokenizer(), end_id=1, window=512).collect()
+    windows = {}
+    for p in pieces:
+        windows.setdefault(p["sequence_id"], []).append(p["doc_id"] % 40)
+    shared = [w for w in windows.values() if len(w) > 1]
+    same = sum(a == b for w in shared for a, b in zip(w, w[1:])) / sum(len(w) - 1 for w in shared)
+    assert same > 0.7
+
+
+def test_term_statistics_cover_all_documents(spark):
+    rows = [(np.array(ids, "<u4").tobytes(),) for ids in ([5, 5, 1], [5, 2, 1], [1])]
+    found = packing.term_statistics(spark.createDataFrame(rows, "ids binary").repartition(3))
+    assert (found.documents, found.ids, found.spread.tolist()) == (3, 7, [0, 3, 1, 0, 0, 2])
+
+
 def test_packing_places_each_id_once(odd, empty):
     pieces = packing.pack_documents(odd, default_tokenizer(), end_id=1, window=64).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
