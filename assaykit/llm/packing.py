@@ -63,20 +63,16 @@ class NeighbourIndex:
         terms = np.concatenate([t for t, _ in found])
         owner, counts = np.repeat(np.arange(len(documents)), sizes), np.concatenate([c for _, c in found])
         lengths = np.array([len(ids) for ids in documents], float)
-        known, term, spread = np.unique(terms, return_inverse=True, return_counts=True)
-        if statistics is None:
-            idf = TermStatistics(len(documents), int(lengths.sum()), spread).weights
-            mean = lengths.mean()
-        else:
-            idf, mean = statistics.weights[known], statistics.ids / statistics.documents
-        norm = _K1 * (1 - _B + _B * lengths / max(mean, 1))
-        weight = idf[term] * counts * (_K1 + 1) / (counts + norm[owner])
-        order = np.argsort(term, kind="stable")
+        here = np.bincount(terms)
+        corpus = statistics or TermStatistics(len(documents), int(lengths.sum()), here)
+        norm = _K1 * (1 - _B + _B * lengths / max(corpus.ids / corpus.documents, 1))
+        weight = corpus.weights[terms] * counts * (_K1 + 1) / (counts + norm[owner])
+        order = np.argsort(terms, kind="stable")
         self._owner, self._weight = owner[order], weight[order]
-        self._ends = np.cumsum(spread)
-        self._starts = self._ends - spread
+        self._ends = np.cumsum(here)
+        self._starts = self._ends - here
         # A query is made of all terms that another document has too.
-        self._queries = [own[spread[own] > 1] for own in np.split(term, np.cumsum(sizes)[:-1])]
+        self._queries = [own[here[own] > 1] for own in np.split(terms, np.cumsum(sizes)[:-1])]
         self._unused = np.ones(len(documents), bool)
 
     def use(self, document: int) -> None:
@@ -106,7 +102,8 @@ def pack(documents: list[bytes], window: int, statistics: TermStatistics | None
     if not short:
         return
     # What is left of a long text is related to the same documents as the whole.
-    index = NeighbourIndex([np.frombuffer(documents[k], "<u4") for k in short], statistics)
+    narrow = statistics is not None and len(statistics.spread) <= 1 << 16
+    index = NeighbourIndex([np.frombuffer(documents[k], "<u4").astype("<u2" if narrow else "<u4") for k in short], statistics)
     sequence, room, near = [], window, iter([0])
     for _ in short:
         found = next(near)
@@ -145,14 +142,15 @@ def _powers_of_two(sequence: list[tuple[int, int, int]]) -> Iterator[list[tuple[
         yield part
 
 
-def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """``doc_id``, ``ids`` (uint32 bytes, with ``end_id``) and the position ``row`` of each text, written down."""
+def _encoded(texts: DataFrame, tokenizer: str, end_id: int, kind: str) -> DataFrame:
+    """``doc_id``, ``ids`` (bytes of numpy type ``kind``, with ``end_id``) and the position ``row`` of each text, written down."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
         row = TaskContext.get().partitionId() << 33
         for batch in in_slices(batches):
-            ids = pa.array([ids_of(text.as_py()) + end for text in batch["text"]], pa.binary())
+            found = (np.frombuffer(ids_of(text.as_py()) + end, "<u4") for text in batch["text"])
+            ids = pa.array([f.astype(kind).tobytes() for f in found], pa.binary())
             rows = pa.array(range(row, row + len(ids)), pa.int64())
             row += len(ids)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, rows], names=["doc_id", "ids", "row"])
@@ -160,14 +158,14 @@ def _encoded(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return saved(texts.mapInArrow(encode, "doc_id long, ids binary, row long"), "token-ids")
 
 
-def term_statistics(encoded: DataFrame) -> TermStatistics:
+def term_statistics(encoded: DataFrame, kind: str = "<u4") -> TermStatistics:
     """Count in how many documents each token id occurs. One number per id of the vocabulary reaches Spark's driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Terms -1 and -2 stand for the number of documents and of their ids.
         spread, documents, total = np.zeros(0, np.int64), 0, 0
         for batch in in_slices(batches):
-            found = [np.frombuffer(ids.as_buffer(), "<u4") for ids in batch["ids"]]
+            found = [np.frombuffer(ids.as_buffer(), kind) for ids in batch["ids"]]
             documents, total = documents + len(found), total + sum(map(len, found))
             more = np.bincount(np.concatenate([np.unique(ids) for ids in found]))
             spread, more = (spread, more) if len(spread) >= len(more) else (more, spread)
@@ -185,7 +183,7 @@ def term_statistics(encoded: DataFrame) -> TermStatistics:
     return TermStatistics(documents, total, spread)
 
 
-def _related_together(encoded: DataFrame, statistics: TermStatistics) -> DataFrame:
+def _related_together(encoded: DataFrame, statistics: TermStatistics, kind: str) -> DataFrame:
     """``encoded`` sorted by weighted minima. ``row`` ends the order, so copies of one text can fill many partitions."""
     keys = [f"minimum{k}" for k in range(_MINIMA)]
 
@@ -193,8 +191,8 @@ def _related_together(encoded: DataFrame, statistics: TermStatistics) -> DataFra
         draws = statistics.draws()
         for batch in in_slices(batches):
             found = batch["ids"].to_pylist()
-            ends = np.cumsum([len(ids) // 4 for ids in found])
-            ids, starts = np.frombuffer(b"".join(found), "<u4"), np.concatenate([[0], ends[:-1]])
+            ends = np.cumsum([len(ids) for ids in found]) // np.dtype(kind).itemsize
+            ids, starts = np.frombuffer(b"".join(found), kind), np.concatenate([[0], ends[:-1]])
             minima = [np.minimum.reduceat(draw[ids], starts) for draw in draws]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, minima)], names=[*batch.schema.names, *keys])
 
@@ -221,15 +219,17 @@ def pack_documents(
     any length is packed; a shard ends with the first one that takes it to either limit.
     """
 
-    encoded = _encoded(ids_and_texts(documents, id_col, text_col), tokenizer, end_id)
-    statistics = term_statistics(encoded)
+    # Most vocabularies fit two bytes, which halves what is written and shuffled.
+    kind = "<u2" if encoder(tokenizer).vocabulary_size <= 1 << 16 and end_id < 1 << 16 else "<u4"
+    encoded = _encoded(ids_and_texts(documents, id_col, text_col), tokenizer, end_id, kind)
+    statistics = term_statistics(encoded, kind)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
         ids, tokens, size = [], [], 0
         for batch in batches:
             for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 ids.append(doc_id)
-                tokens.append(found.as_py())
+                tokens.append(np.frombuffer(found.as_buffer(), kind).astype("<u4").tobytes())
                 size += len(tokens[-1]) // 4
                 if len(ids) >= shard_documents or size >= shard_tokens:
                     yield ids, tokens
@@ -253,7 +253,7 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return _related_together(encoded, statistics).mapInArrow(packed, schema)
+    return _related_together(encoded, statistics, kind).mapInArrow(packed, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
