@@ -8,6 +8,7 @@ equal values get equal pseudonyms in every document. A card number stays a valid
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -143,11 +144,13 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     if not _FIRST_DAY <= ordinal <= _LAST_DAY:
         return None
+    late = date.fromordinal(ordinal).day > 12
     while True:
         ordinal = _FIRST_DAY + permute(ordinal - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date")
         new = date.fromordinal(ordinal)
-        # With the day in the month's place, a day up to 12 would read as another date.
-        if not swapped or new.day > 12:
+        # Days up to 12 and later ones are permuted apart. So a date whose day can't be a month gets one pseudonym in
+        # either notation, and none reads as another date with the day in the month's place.
+        if (new.day > 12) == late:
             break
     middle, last = (new.day, new.month) if swapped else (new.month, new.day)
     parts = (f"{new.year:04d}", f"{middle:02d}", f"{last:02d}")
@@ -207,7 +210,9 @@ def _replacement(text: str, start: int, key: bytes) -> tuple[str, int, str] | No
 
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, list[str]]:
-    """The text with its personal data replaced, and the kind of each replacement."""
+    """The text with its personal data replaced, and the kind of each replacement. Keys may have any length."""
+    if len(key) > 64:
+        key = blake2b(key).digest()
     if not _HINT.search(text):
         return text, []
     kinds, parts, done, at = [], [], 0, 0
@@ -244,5 +249,8 @@ def pseudonymise(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms, under the key of ``spark.assaykit.pseudonymKey`` (a trial key if it isn't set)."""
-    key = spark.conf.get(KEY_SETTING, "trial key, not secret")
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms under the public trial key can be reversed", stacklevel=2)
+        key = "trial key, not secret"
     return pseudonymise(read_table(spark, data_dir, "documents"), key.encode())

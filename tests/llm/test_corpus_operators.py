@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from array import array
+from datetime import date, timedelta
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,6 +87,19 @@ def test_pseudonyms_keep_form_and_links(odd):
     assert Counter((r["doc_id"], r["text"]) for r in rows) == Counter((r["doc_id"], r["text"]) for r in odd.collect())
 
 
+def test_dates_keep_their_link_in_either_notation():
+    found = set()
+    for k in range(400):
+        day = date(2001, 1, 1) + timedelta(k)
+        forms = [pseudonyms.pseudonymised(day.strftime(f), b"key" * 40)[0] for f in ("%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y")]
+        new = date.fromisoformat(forms[0])
+        found.add(new)
+        assert forms[1] == new.strftime("%d/%m/%Y")
+        if day.day > 12:
+            assert forms[2] == new.strftime("%m/%d/%Y")
+    assert len(found) == 400
+
+
 def test_pseudonyms_of_numbers_with_short_neighbours():
     key = b"key for the test"
     # Made up for the test.
