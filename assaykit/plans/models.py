@@ -8,6 +8,9 @@ whose key is not ``mod 10 < 3`` and score the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,32 +38,34 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(rows)
 
 
-def _terms(spark: SparkSession, model: linear.LinearModel) -> DataFrame:
-    return spark.createDataFrame(model.terms(), TERMS_SCHEMA)
+def _terms(rows: DataFrame, fit: Callable[[DataFrame], linear.LinearModel]) -> DataFrame:
+    """The coefficients of the model that ``fit`` finds; NULL if there are no rows."""
+    terms = [(name, None) for name in (*DESCRIPTORS, "intercept")] if rows.isEmpty() else fit(rows).terms()
+    return rows.sparkSession.createDataFrame(terms, TERMS_SCHEMA)
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge regression of log IC50 (alpha 1, intercept free): coefficients from the exact normal equations."""
     rows = model_rows(spark, data_dir)
-    return _terms(spark, linear.ridge(linear.fit_gram(rows, DESCRIPTORS, "y"), DESCRIPTORS, 1.0))
+    return _terms(rows, lambda r: linear.ridge(linear.fit_gram(r, DESCRIPTORS, "y"), DESCRIPTORS, 1.0))
 
 
 def lasso_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasso regression of log IC50 (alpha 0.01) by coordinate descent on the distributed Gram matrix."""
     rows = model_rows(spark, data_dir)
-    return _terms(spark, linear.lasso(linear.fit_gram(rows, DESCRIPTORS, "y"), DESCRIPTORS, 0.01))
+    return _terms(rows, lambda r: linear.lasso(linear.fit_gram(r, DESCRIPTORS, "y"), DESCRIPTORS, 0.01))
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net regression of log IC50 (alpha 0.1, l1 ratio 0.5)."""
     rows = model_rows(spark, data_dir)
-    return _terms(spark, linear.elastic_net(linear.fit_gram(rows, DESCRIPTORS, "y"), DESCRIPTORS, 0.1, 0.5))
+    return _terms(rows, lambda r: linear.elastic_net(linear.fit_gram(r, DESCRIPTORS, "y"), DESCRIPTORS, 0.1, 0.5))
 
 
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-penalised logistic regression (C 1, free intercept) of the IC50-above-median label, by Newton steps."""
     rows = model_rows(spark, data_dir)
-    return _terms(spark, linear.logistic_l2(rows, DESCRIPTORS, "label", 1.0))
+    return _terms(rows, lambda r: linear.logistic_l2(r, DESCRIPTORS, "label", 1.0))
 
 
 def _split(spark: SparkSession, data_dir: str):
@@ -68,7 +73,10 @@ def _split(spark: SparkSession, data_dir: str):
     return modulo_test_rows(rows)
 
 
-def _mllib_scores(model, train: DataFrame, test: DataFrame, label: str) -> DataFrame:
+def _mllib_scores(model, train: DataFrame, test: DataFrame, label: str) -> tuple:
+    """The fitted model and the scored test rows. Without training rows: None, and NULL for each score."""
+    if train.isEmpty():
+        return None, test.withColumn("prediction", F.lit(None).cast("double")).withColumn("probability", F.lit(None).cast(VectorUDT()))
     fitted = model.setLabelCol(label).fit(trees.assemble(train, DESCRIPTORS))
     return fitted, fitted.transform(trees.assemble(test, DESCRIPTORS))
 
@@ -96,14 +104,15 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of the random-forest regressor's six features, ranked (ties by descriptor order)."""
     train, test = _split(spark, data_dir)
     fitted, _ = _mllib_scores(trees.random_forest_regressor(100, 10), train, test, "y")
-    imp = fitted.featureImportances.toArray()
-    order = sorted(range(len(DESCRIPTORS)), key=lambda i: (-imp[i], i))
+    imp = fitted.featureImportances.toArray() if fitted else []
+    order = sorted(range(len(imp)), key=lambda i: (-imp[i], i))
     out = [(DESCRIPTORS[i], float(imp[i]), r + 1) for r, i in enumerate(order)]
     return spark.createDataFrame(out, "feature string, importance double, rank int")
 
 
 def _classified(scored: DataFrame) -> DataFrame:
-    return trees.positive_probability(scored).select(
+    known = scored.where("probability IS NOT NULL")
+    return trees.positive_probability(known).select(
         KEY,
         F.col("probability_1").alias("probability"),
         F.when(F.col("probability_1") > 0.5, 1).otherwise(0).alias("predicted"),

@@ -97,6 +97,9 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = RegressionPrep(ic50_regression_rows(spark, data_dir), "IC50")
     chosen = transformers.select_top_k({f: prep.scores[f][1] for f in prep.kept}, prep.positions, transformers.TOP_K)
     selected = sorted((c[0] for c in chosen), key=prep.positions.get)
+    schema = "component int, feature string, loading double, explained_variance double, explained_ratio double"
+    if not selected:
+        return spark.createDataFrame([], schema)
     scaled = prep.imputed.select(*prep.scale.expressions(selected))
     comps = transformers.fit_components(scaled, selected)
     out = [
@@ -104,9 +107,7 @@ def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
         for i in range(comps.axes.shape[0])
         for j, f in enumerate(selected)
     ]
-    return spark.createDataFrame(
-        out, "component int, feature string, loading double, explained_variance double, explained_ratio double"
-    )
+    return spark.createDataFrame(out, schema)
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
