@@ -26,6 +26,8 @@ from assaykit.session import state_dir
 from assaykit.sources.tables import table_path
 
 GROUP = ["task", "model"]
+#: Bytes of files that a batch takes together.
+BATCH_SIZE = 256 << 20
 
 
 def _increments(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -104,10 +106,11 @@ def leaderboard_from_increments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def run_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> None:
+def run_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int | None = 1) -> None:
     """Process the files of the table at ``source``, a file or a folder, that ``state`` doesn't know yet, and stop.
 
-    Each batch adds its increments and publishes the leaderboard so far under ``<state>/leaderboard/batch_id=…``.
+    Each batch adds its increments and publishes the leaderboard so far under ``<state>/leaderboard/batch_id=…``. A batch
+    has a fixed cost, so without ``files_per_trigger`` files are taken together up to ``BATCH_SIZE``.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -120,7 +123,8 @@ def run_stream(spark: SparkSession, source: str, state: str, files_per_trigger:
         board.write.mode("errorifexists").parquet(f"{state}/leaderboard/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     table = spark.read.parquet(source)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(table.schema).option(*limit)
     folder, _, name = source.rstrip("/").rpartition("/")
     row = table.select("_metadata.file_name").first()
     if row is not None and row["file_name"] == name:
@@ -145,5 +149,5 @@ def stream_model_leaderboard(spark: SparkSession, data_dir: str, state: str | No
     """
     source = table_path(data_dir, "holdout_predictions")
     state = state or state_dir(spark, f"stream_model_leaderboard/{hashlib.sha1(source.encode()).hexdigest()[:16]}")
-    run_stream(spark, source, state)
+    run_stream(spark, source, state, files_per_trigger=None)
     return leaderboard_from_increments(spark, f"{state}/increments")

@@ -35,3 +35,13 @@ def test_default_state_is_found_again_and_the_table_may_be_one_file(spark, small
     again = stream_model_leaderboard(spark, small_dir).toPandas()
     ok, message = frames_match(again, first)
     assert ok and len(first) > 0, message
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    rows = spark.read.parquet(os.path.join(small_dir, "holdout_predictions.parquet"))
+    folder, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    rows.repartition(6).write.parquet(f"{folder}/holdout_predictions.parquet")
+    streamed = stream_model_leaderboard(spark, folder, state).toPandas()
+    assert [name for name in os.listdir(f"{state}/leaderboard") if name.startswith("batch_id=")] == ["batch_id=0"]
+    ok, message = frames_match(streamed, evaluation.leaderboard(rows).toPandas(), digits=9)
+    assert ok, message
