@@ -17,7 +17,6 @@ All draws depend on the seed and the node alone, never on partitioning.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaykit.functions.columns import col
+from assaykit.operators.tree_tasks import UpperNodes, in_larger_batches, matrix, scores_below
 
 SEED = 42
 
@@ -78,44 +78,14 @@ def grow_and_score(x: np.ndarray, y: np.ndarray, queries: np.ndarray, n_features
     return score
 
 
-@dataclass
-class UpperNodes:
-    """The nodes that were split over the whole table, those of all trees in one list; the first ones are the roots."""
-
-    feature: list[int] = field(default_factory=list)
-    cut: list[float] = field(default_factory=list)
-    left: list[int] = field(default_factory=list)
-    #: The share of class 1 in a leaf that no task needs to see; else NaN.
-    share: list[float] = field(default_factory=list)
-
-    def add(self) -> int:
-        for values, value in ((self.feature, -1), (self.cut, 0.0), (self.left, -1), (self.share, np.nan)):
-            values.append(value)
-        return len(self.feature) - 1
-
-    def places(self, x: np.ndarray, n_trees: int) -> np.ndarray:
-        """The node of each row in each tree."""
-        feature, cut, left = np.array(self.feature), np.array(self.cut), np.array(self.left)
-        node = np.tile(np.arange(n_trees), (len(x), 1))
-        while (inner := feature[node] >= 0).any():
-            row, tree = np.nonzero(inner)
-            at = node[row, tree]
-            node[row, tree] = left[at] + (x[row, feature[at]] > cut[at])
-        return node
-
-
-def _matrix(batch: pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
-    return np.column_stack([batch[f].to_numpy(zero_copy_only=False) for f in features])
-
-
 def _side_summaries(train: DataFrame, n: int, upper: UpperNodes, n_trees: int, candidates: dict[int, tuple[np.ndarray, np.ndarray]]) -> dict[tuple[int, int, bool], tuple]:
     """Rows, rows of class 1, and the features' ranges on both sides of every candidate cut of the open nodes."""
     names = [f"x{k}" for k in range(n)]
     ranges = [f"{end}{k}" for end in ("lo", "hi") for k in range(n)]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = _matrix(batch, names), batch["y"].to_numpy()
+        for batch in in_larger_batches(batches):
+            x, y = matrix(batch, names), batch["y"].to_numpy()
             places, rows = upper.places(x, n_trees).ravel(), []
             order = np.argsort(places, kind="stable")
             places = places[order]
@@ -172,7 +142,7 @@ def extra_trees_scores(
     key: str = "row_id",
     n_trees: int = 100,
     n_features: int | None = None,
-    task_rows: int = 50_000,
+    task_rows: int = 200_000,
     seed: int = SEED,
 ) -> DataFrame:
     """``key`` and ``probability`` of class 1 for each row of ``queries``: the mean over the trees' leaves.
@@ -181,48 +151,12 @@ def extra_trees_scores(
     trains, get a null probability. Repeated rows count, and are scored, as often as they occur.
     """
     n = len(features)
-    names = [f"x{k}" for k in range(n)]
-    numbers = [col(f).cast("double").alias(name) for f, name in zip(features, names)]
+    numbers = [col(f).cast("double").alias(f"x{k}") for k, f in enumerate(features)]
     known = train.select(F.col(label).cast("long").alias("y"), *numbers).na.drop()
-    asked = queries.select(F.col(key).cast("long").alias("key"), *numbers).groupBy("key", *names).agg(F.count("*").alias("copies"))
     tried = n_features or max(1, int(n**0.5))
     upper = _split_upper_nodes(known, n, n_trees, tried, task_rows, seed)
-    # A task takes about as many queries as training rows, however many there are.
-    parts = max(1, -(-asked.count() // max(known.count(), 1)))
-    rows = known.select("y", F.lit(None).cast("long").alias("key"), *names, F.lit(0).alias("part"))
-    rows = rows.union(asked.na.drop().select(F.lit(None).cast("long"), "key", *names, F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int")))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.array(upper.share)
-        for batch in batches:
-            places = upper.places(_matrix(batch, names), n_trees)
-            for tree in range(n_trees):
-                node = places[:, tree]
-                trains = batch["y"].is_valid().to_numpy(zero_copy_only=False)
-                settled = ~np.isnan(share[node])
-                for part in range(parts):
-                    # Training rows go to every part, queries to their own.
-                    wanted = pa.array(np.where(trains, ~settled, batch["part"].to_numpy() == part))
-                    columns = [pa.array(node), pa.array(np.full(len(node), part, np.int32)), pa.array(share[node], mask=~settled), *(batch[c] for c in ("y", "key", *names))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["node", "part", "share", "y", "key", *names]).filter(wanted)
-
-    def finish(table: pa.Table) -> pa.Table:
-        trains = table["y"].is_valid().to_numpy()
-        x = np.column_stack([table[c].to_numpy() for c in names])
-        if trains.any():
-            y = table["y"].to_numpy()[trains].astype(np.int64)
-            random = np.random.default_rng((seed, table["node"][0].as_py(), 1))
-            score = grow_and_score(x[trains], y, x[~trains], tried, random)
-        else:
-            score = np.full(len(x), np.nan)
-        asked_rows = table.filter(pa.array(~trains)).select(["key", *names])
-        return asked_rows.append_column("share", pa.array(score, from_pandas=True))
-
-    numbers_schema = ", ".join(f"{c} double" for c in names)
-    placed = rows.mapInArrow(place, f"node long, part int, share double, y long, key long, {numbers_schema}")
-    grown = placed.where("share IS NULL").groupBy("node", "part").applyInArrow(finish, f"key long, {numbers_schema}, share double")
-    shares = placed.where("share IS NOT NULL").select("key", *names, "share").union(grown)
-    means = shares.groupBy("key", *names).agg(F.avg("share").alias("probability"))
-    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("key", *names)]
-    scored = asked.alias("a").join(means.alias("m"), same, "left")
-    return scored.select(F.explode(F.array_repeat(F.col("a.key"), F.col("copies").cast("int"))).alias(key), "probability")
+
+    def grow(x: np.ndarray, y: np.ndarray, weight: np.ndarray, asked: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        return grow_and_score(x, y, asked, tried, random)
+
+    return scores_below(known, queries, features, key, upper, n_trees, lambda batch: None, grow, seed)
