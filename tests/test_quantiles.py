@@ -1,9 +1,12 @@
 """Exact quantiles when one value fills most of a column."""
 
+import math
+
 import numpy as np
 import pytest
 
-from assaykit.functions.quantiles import exact_quantiles
+from assaykit.functions.quantiles import column_cuts, exact_quantiles
+from assaykit.operators import transformers
 
 SHAPES = {
     "zeros": np.r_[np.zeros(9500), np.arange(1, 501)],
@@ -19,3 +22,21 @@ def test_ties_beyond_the_window_limit(spark):
     found = exact_quantiles(spark.createDataFrame(rows, "name string, v double"), ["name"], "v", probs, max_group_rows=100)
     for name, values in SHAPES.items():
         assert found[(name,)] == pytest.approx(np.quantile(values, probs).tolist()), name
+
+
+def test_scale_of_features_with_and_without_gaps(spark):
+    """A gap becomes the median, which moves the quartiles: 1, 2, 3, 4, 100 and three gaps are 1, 2, 3, 3, 3, 3, 4, 100."""
+    values = [1.0, 2.0, 3.0, 4.0, 100.0, None, None, None]
+    rows = spark.createDataFrame([(float(k), v) for k, v in enumerate(values)], "whole double, gaps double")
+    medians, scale = transformers.fit_median_and_scale(rows, ["whole", "gaps"])
+    found = scale(["whole", "gaps"])
+    assert medians.medians == found.center == {"whole": 3.5, "gaps": 3.0}
+    assert (found.q25, found.q75) == ({"whole": 1.75, "gaps": 2.75}, {"whole": 5.25, "gaps": 3.25})
+
+
+def test_mutual_information_of_bins(spark):
+    """A feature that tells the label's bin has all of its information, a constant one none; gaps don't count."""
+    rows = spark.createDataFrame([(float(k), 7.0, None if k % 2 else -float(k), float(k)) for k in range(64)], "same double, constant double, gaps double, y double")
+    found = transformers.binned_mutual_information(rows, ["same", "constant", "gaps"], "y", bins=4)
+    assert found["same"] == pytest.approx(math.log(4)) and found["constant"] == 0 and found["gaps"] == pytest.approx(math.log(4), abs=0.05)
+    assert column_cuts(rows, ["same", "gaps"], [0.25, 0.5]) == {"same": [15.0, 31.0], "gaps": [-48.0, -32.0]}
