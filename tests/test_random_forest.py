@@ -19,8 +19,8 @@ def test_cuts_are_the_best_and_leaves_are_pure():
     assert found == pytest.approx([0, 0, 1, 1, 0.75])
 
 
-def test_no_depth_limit():
-    """Each node of this row of classes can only lose its ends, one after the other, so 60 rows need more than 30 levels."""
+def test_lopsided_trees_grow_until_leaves_are_pure():
+    """Classes that alternate, with weights that make the tree lopsided: each row still ends in a leaf of its own class."""
     x = np.arange(60.0)[:, None]
     y, weight = np.arange(60) % 2, 4 ** np.minimum(np.arange(60), 25)
     assert (grow_and_score(x, y, weight, x, 1, 42) == y).all()
