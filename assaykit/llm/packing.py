@@ -31,6 +31,8 @@ from assaykit.llm.tokens import default_tokenizer, encoder
 _K1, _B = 1.2, 0.75
 #: Weighted minima by which documents are sorted.
 _MINIMA = 4
+#: Steps of a term's weight between two whole numbers.
+_WEIGHT_UNITS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,18 @@ class TermStatistics:
         return np.where(self.spread > 1, random / self.weights, np.inf)
 
 
+def _shared_weights(owner: np.ndarray, term: np.ndarray, weight: np.ndarray, documents: int, at_once: int = 512) -> np.ndarray:
+    """For each document (row), the weight that its terms have in each other one, from matrices of a few terms at once."""
+    total = np.zeros((documents, documents))
+    for first in range(0, int(term.max(initial=-1)) + 1, at_once):
+        here = (term >= first) & (term < first + at_once)
+        known = np.zeros((documents, at_once))
+        known[owner[here], term[here] - first] = weight[here]
+        for row in range(0, documents, at_once):
+            total[row : row + at_once] += (known[row : row + at_once] > 0).astype(float) @ known.T
+    return total
+
+
 class NeighbourIndex:
     """BM25 over documents given as arrays of token ids; forgets documents once they are used.
 
@@ -67,12 +81,20 @@ class NeighbourIndex:
         corpus = statistics or TermStatistics(len(documents), int(lengths.sum()), here)
         norm = _K1 * (1 - _B + _B * lengths / max(corpus.ids / corpus.documents, 1))
         weight = corpus.weights[terms] * counts * (_K1 + 1) / (counts + norm[owner])
+        # Whole numbers add up exactly, so scores don't depend on the order in which terms are added.
+        weight = np.maximum(np.rint(weight * _WEIGHT_UNITS), 1)
+        # Terms of many documents are scored for all pairs by matrix products, rare terms by their lists of documents.
+        common = here > len(documents) / 16
+        dense = common[terms]
+        self._common = _shared_weights(owner[dense], (np.cumsum(common) - 1)[terms[dense]], weight[dense], len(documents))
+        rare = ~dense & (here[terms] > 1)
+        terms, owner, weight = terms[rare], owner[rare], weight[rare]
+        self._queries = np.split(terms, np.searchsorted(owner, np.arange(1, len(documents))))
         order = np.argsort(terms, kind="stable")
         self._owner, self._weight = owner[order], weight[order]
-        self._ends = np.cumsum(here)
-        self._starts = self._ends - here
-        # A query is made of all terms that another document has too.
-        self._queries = [own[here[own] > 1] for own in np.split(terms, np.cumsum(sizes)[:-1])]
+        listed = np.bincount(terms, minlength=len(here))
+        self._ends = np.cumsum(listed)
+        self._starts = self._ends - listed
         self._unused = np.ones(len(documents), bool)
 
     def use(self, document: int) -> None:
@@ -83,7 +105,7 @@ class NeighbourIndex:
         starts = self._starts[self._queries[document]]
         sizes = self._ends[self._queries[document]] - starts
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        scores = np.bincount(self._owner[at], self._weight[at], len(self._unused))
+        scores = self._common[document] + np.bincount(self._owner[at], self._weight[at], len(self._unused))
         scores[~self._unused] = -1
         while (best := int(scores.argmax())) >= 0 and scores[best] >= 0:
             yield best

@@ -17,7 +17,7 @@ from assaykit.llm import exact_dedup, licences, mixing, near_dedup, packing, pse
 from assaykit.llm.boosted_trees import fit_boosted_trees
 from assaykit.llm.components import connected_components
 from assaykit.llm.text_stats import STATS, text_stats
-from assaykit.llm.tokens import default_tokenizer
+from assaykit.llm.tokens import Encoder, default_tokenizer
 from assaykit.session import scratch_path
 
 LICENCE_FOLDER = "/usr/share/common-licenses"
@@ -340,3 +340,11 @@ def test_mix_of_few_documents_comes_near_its_targets(spark):
         taken = (source["copies"] * source["size"]).sum()
         assert abs(taken - source["target"].iloc[0]) <= source["size"].max() / 2 + 1
         assert (source["copies"] <= 3).all()
+
+
+def test_encoder_remembers_words_without_their_punctuation():
+    encoder = Encoder(default_tokenizer())
+    plain = Tokenizer.from_file(default_tokenizer())
+    for text in [" tide, tide. tide! tide<|endoftext|> tide's", "don't  stop\n\nété×3 aα,ǀ x́ \x85b", "", " \n\t "]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert " tide" in encoder._memo and " tide," not in encoder._memo
